@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventhouse.model import Dimension
-from eventhouse.operators.joins import broadcast_if_bounded
+from eventhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -67,14 +67,27 @@ def dense_keys(rows: DataFrame, order: list[str], first_key: int, key: str) -> D
             .drop("_id", "_part", "_pos", "_offset"))
 
 
-def assign_surrogate_keys(new_members: DataFrame, existing: DataFrame, dim: Dimension) -> DataFrame:
+def assign_surrogate_keys(new_members: DataFrame, existing: DataFrame, dim: Dimension,
+                          bounded_rows: int = BROADCAST_MAX_ROWS, known_count: int | None = None) -> DataFrame:
     """Give new members keys ``m + 1, m + 2, ...`` ordered by code then attributes.
 
     ``m`` is the dimension's largest key, or -1 for an empty dimension so keys start at 0.
+    New members are distinct rows, so the order is total and the keys are deterministic.
+    When a bounded count shows at most ``bounded_rows`` new members (always the case for
+    code lists), one ordered window numbers them; larger inputs use :func:`dense_keys`.
     Returns the dimension's columns: key first, then the lookup columns.
     """
+    members = new_members.select(*dim.fields)
+    n = members.limit(bounded_rows + 1).count() if known_count is None else known_count
+    if n == 0:
+        return members.select(F.lit(None).cast("long").alias(dim.key), *dim.fields).limit(0)
     first = max_key(existing, dim.key) + 1
-    keyed = dense_keys(new_members.select(*dim.fields), dim.order, first, dim.key)
+    if n <= bounded_rows:
+        order = [F.col(c).asc() for c in dim.order]
+        keyed = members.withColumn(
+            dim.key, (F.lit(first) - 1 + F.row_number().over(Window.orderBy(*order))).cast("long"))
+    else:
+        keyed = dense_keys(members, dim.order, first, dim.key)
     return keyed.select(*dim.columns)
 
 

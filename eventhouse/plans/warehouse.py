@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from eventhouse.operators import joins
 from eventhouse.operators.facts import generate_calendar, typed_fact_projection
 from eventhouse.operators.quality import TableCheck, gate
 from eventhouse.plans.staging import RawInputs, check_days, staging_rows
-from eventhouse.sources.files import path_exists
+from eventhouse.sources.files import days, path_exists
 
 BD = T.StructField(schemas.BATCH_DATE, T.DateType())
 
@@ -104,13 +104,13 @@ class Warehouse:
 
 
 def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False,
-                 hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+                 hot_min_rows: int = joins.HOT_KEY_MIN_ROWS, checked_days: list | None = None) -> list:
     """Write staging partitions for every batch date of ``[start, end)``; return the dates.
 
     A day without export or mention files fails the run before anything is written,
-    unless ``skip_missing`` is set.
+    unless ``skip_missing`` is set. ``checked_days`` passes days already checked.
     """
-    loaded = check_days(inputs, start, end, skip_missing)
+    loaded = checked_days if checked_days is not None else check_days(inputs, start, end, skip_missing)
     rows = staging_rows(inputs, start, end, hot_min_rows)
     if skip_missing:
         rows = rows.where(F.col(schemas.BATCH_DATE).isin(loaded))
@@ -158,12 +158,13 @@ def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame]) -> dict[str, i
                 seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
             wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
         existing = wh.read(name)
-        added = D.assign_surrogate_keys(
-            D.anti_join_new_members(wh.read(f"staged_{dim.role}"), existing, dim), existing, dim)
-        added = added.checkpoint(eager=True)
-        added_counts[dim.role] = added.count()
-        if added_counts[dim.role]:
-            wh.append(name, added)
+        new = D.anti_join_new_members(wh.read(f"staged_{dim.role}"), existing, dim).select(*dim.fields)
+        count = new.limit(joins.BROADCAST_MAX_ROWS + 1).count()
+        added_counts[dim.role] = count
+        if count:
+            # One write job: the keyed rows are computed from the files listed before it
+            # started, so the new files it commits are never read back into the same load.
+            wh.append(name, D.assign_surrogate_keys(new, existing, dim, known_count=count))
     return added_counts
 
 
@@ -193,13 +194,16 @@ def load_production_star(wh: Warehouse, seeds: dict[str, DataFrame],
 def load_warehouse_date_range(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                               calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
                               skip_missing: bool = False,
-                              hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+                              hot_min_rows: int = joins.HOT_KEY_MIN_ROWS,
+                              checked_days: list | None = None) -> list:
     """Raw files to staging, the staged star and the production star, each behind its gates.
 
     If a gate fails the run stops and the fact keeps its previous contents. Running the
     same range again changes no table.
     """
-    loaded = load_staging(inputs, wh, start, end, skip_missing, hot_min_rows)
+    loaded = load_staging(inputs, wh, start, end, skip_missing, hot_min_rows, checked_days)
+    if not loaded:
+        return loaded
     load_staging_star(wh, loaded)
     load_production_star(wh, inputs.seed_dimensions, calendar_start, calendar_end)
     return loaded
@@ -215,13 +219,11 @@ def replay_daily_loads(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, en
     reached staging.
     """
     done = []
-    day = start if isinstance(start, dt.date) else dt.date.fromisoformat(str(start))
-    stop = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
-    while day < stop:
-        nxt = day + dt.timedelta(days=1)
-        done += load_warehouse_date_range(inputs, wh, day, nxt, calendar_start, calendar_end,
-                                          skip_missing, hot_min_rows)
-        day = nxt
+    present = set(check_days(inputs, start, end, skip_missing))
+    for day in days(start, end):
+        done += load_warehouse_date_range(inputs, wh, day, day + dt.timedelta(days=1),
+                                          calendar_start, calendar_end, skip_missing, hot_min_rows,
+                                          checked_days=[day] if day in present else [])
     return done
 
 
@@ -236,3 +238,64 @@ def reload_batch_date(inputs: RawInputs, wh: Warehouse, day,
     first = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     return load_warehouse_date_range(inputs, wh, first, first + dt.timedelta(days=1),
                                      calendar_start, calendar_end, False, hot_min_rows)
+
+
+def first_day_members(staging: DataFrame, seed: DataFrame, dim: model.Dimension) -> DataFrame:
+    """The members a day-by-day insert-only load adds, with the batch date that adds them.
+
+    On each day the load adds that day's distinct staged members whose code the dimension
+    lacks. A code not in the seed is therefore added on the first day it reaches staging,
+    with every variant staged that day, and never again; a null code matches nothing, so
+    its members are added on every day they are staged.
+    """
+    bd = schemas.BATCH_DATE
+    staged = staging.select(bd, *dim.fields).distinct()
+    candidates = D.anti_join_new_members(staged, seed, dim)
+    first = candidates.groupBy(dim.code).agg(F.min(bd).alias("_first"))
+    coded = candidates.join(first, [dim.code]).where(F.col(bd) == F.col("_first")).drop("_first")
+    return coded.unionByName(candidates.where(F.col(dim.code).isNull()))
+
+
+def replay_daily_loads_in_one_pass(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
+                                   calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
+                                   skip_missing: bool = False,
+                                   hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+    """The tables :func:`replay_daily_loads` leaves, computed set-wise in a few jobs.
+
+    Staging is per-day by construction, so all days are staged in one job. Each code's
+    members are keyed in the order of (day added, code, attributes), continuing after the
+    seed's largest key, which is exactly the order in which the daily loads hand out keys.
+    Because keys never change and later days never add variants of a known code, keying
+    every day's fact rows with the final dimensions gives the fact the daily loads write;
+    each day's fact partition is written once.
+    """
+    loaded = load_staging(inputs, wh, start, end, skip_missing, hot_min_rows)
+    if not loaded:
+        return loaded
+    staging = wh.read_dates("staging", loaded)
+    gate([TableCheck("staging", staging, ("relcd", "cntrycd", "actcd", "evntcd"))])
+    for dim in model.FACT_KEY_ORDER:
+        wh.replace(f"staged_{dim.role}", D.distinct_dimension_members(staging, dim))
+    wh.replace("staged_fact", typed_fact_projection(staging))
+    gate(staged_table_checks(wh))
+    for dim in model.FACT_KEY_ORDER:
+        name = f"{dim.role}_dim"
+        if not wh.exists(name):
+            seed = inputs.seed_dimensions.get(dim.role)
+            if seed is None:
+                seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
+            wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
+        existing = wh.read(name)
+        added = first_day_members(staging, existing, dim)
+        count = added.limit(joins.BROADCAST_MAX_ROWS + 1).count()
+        if count:
+            order = [schemas.BATCH_DATE, *dim.order]
+            first = D.max_key(existing, dim.key) + 1
+            keyed = D.dense_keys(added, order, first, dim.key) if count > joins.BROADCAST_MAX_ROWS else \
+                added.withColumn(dim.key, (F.lit(first) - 1 + F.row_number().over(
+                    Window.orderBy(*(F.col(c).asc() for c in order)))).cast("long"))
+            wh.append(name, keyed.select(*dim.columns))
+    load_calendar_if_empty(wh, calendar_start, calendar_end)
+    gate(production_table_checks(wh))
+    wh.overwrite_partitions("fact", production_fact(wh))
+    return loaded
