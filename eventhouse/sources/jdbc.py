@@ -28,8 +28,12 @@ def _reader(spark: SparkSession, url: str, driver: str | None, user_key: str, pa
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, driver: str | None = None,
                user_key: str = USER_KEY, password_key: str = PASSWORD_KEY) -> tuple:
-    """Smallest and largest value of ``column``, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+    """Smallest and largest value of ``column``, computed by the database.
+
+    The column name is quoted as an SQL identifier, so its case is kept.
+    """
+    quoted = '"' + column.replace('"', '""') + '"'
+    query = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds"
     row = _reader(spark, url, driver, user_key, password_key).option("dbtable", query).load().first()
     return row[0], row[1]
 
