@@ -25,7 +25,7 @@ def month_substring(month) -> Column:
 
 def cast_integer(c, strict: bool = True) -> Column:
     """A 32-bit integer. Strict casts fail the job on text such as ``UNKWN``."""
-    return _col(c).cast("int") if strict else F.try_cast(_col(c), "int")
+    return _col(c).cast("int") if strict else _col(c).try_cast("int")
 
 
 def cast_compact_date(c, strict: bool = True) -> Column:
@@ -35,7 +35,7 @@ def cast_compact_date(c, strict: bool = True) -> Column:
 
 def cast_decimal(c, strict: bool = True, dtype=GOLDSTEIN_TYPE) -> Column:
     """A score as ``decimal(3,1)``; the cast rounds half away from zero (3.45 -> 3.5)."""
-    return _col(c).cast(dtype) if strict else F.try_cast(_col(c), dtype.simpleString())
+    return _col(c).cast(dtype) if strict else _col(c).try_cast(dtype)
 
 
 def tenths(c) -> Column:
