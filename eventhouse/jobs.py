@@ -289,6 +289,11 @@ def stability_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.stability_by_region_month(*_star(spark, tables_dir))
 
 
+def stability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report for every month at once: average score and rows per month and continent."""
+    return reports.stability_by_month(*_star(spark, tables_dir))
+
+
 def approx_score_quantiles_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, location, _, calendar = _star(spark, tables_dir)
     return reports.approx_score_quantiles_by_continent(fact, location, calendar)

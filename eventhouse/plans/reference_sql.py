@@ -219,6 +219,12 @@ SELECT calendaryear, calendarmonth, continent, region,
        count(*) AS event_count
 FROM star GROUP BY calendaryear, calendarmonth, continent, region"""
 
+STABILITY_BY_MONTH_SQL = WAREHOUSE_CTES + f"""
+SELECT calendaryear, calendarmonth, continent,
+       {_mean("sum(CAST(goldstein_scale * 10 AS BIGINT))", "count(*)")} AS avg_goldstein,
+       count(*) AS event_count
+FROM star GROUP BY calendaryear, calendarmonth, continent"""
+
 TOP_COVERED_EVENTS_SQL = WAREHOUSE_CTES + """
 , counts AS (SELECT batch_date, globaleventid, count(*) AS fact_rows FROM fact GROUP BY batch_date, globaleventid)
 SELECT batch_date, CAST(rank AS INTEGER) AS rank, globaleventid, fact_rows FROM (
