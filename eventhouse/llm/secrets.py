@@ -89,6 +89,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def _count(values: Column, value: int) -> Column:
+    return F.size(F.filter(values, lambda v: v == value)).cast("long")
+
+
 def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """One row per document with its counts, base spans and all spans.
 
@@ -109,8 +113,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") ->
     listed = F.filter(F.coalesce("judged", F.array()), lambda s: (s["kind"] < token)
                       | ((s["owners"] < EXAMPLE_OWNERS) & outside(s)))
     rows = rows.withColumn("listed", listed)
-    of_kind = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k.name}")
-               for i, k in enumerate(BASE_KINDS)]
+    of_kind = [_count(F.col("base.kind"), i).alias(f"n_{k.name}") for i, k in enumerate(BASE_KINDS)]
     return rows.select(
         "doc_id", *of_kind, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("listed")).alias("spans"),
         F.size(F.filter("listed", lambda s: s["owners"] == 1)).cast("long").alias("n_owned"),
