@@ -207,32 +207,60 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return grouped.mapInArrow(compare, "a long, b long")
 
 
+def _open_buckets(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Rows of rare shingles that join different groups still, with their group as ``label``."""
+    rows = buckets.withColumn("label", F.col("set_id")) if labels is None else buckets.join(
+        labels, buckets["set_id"] == labels["node"], "left").select(
+        *buckets.columns, F.coalesce("component", "set_id").alias("label"))
+    leaders = (rows.groupBy("token").agg(F.min(F.struct("own_share", "set_id", "label", "n", "most")).alias("leader"),
+                                         F.min("label").alias("first"), F.max("label").alias("last"))
+               .where("first != last").select("token", "leader"))
+    return rows.join(leaders, "token")
+
+
+def _with_leaders(rows: DataFrame) -> DataFrame:
+    """For each class, the leader it shares most rare shingles with."""
+    met = (rows.where("label != leader.label and leader.n <= most and n <= leader.most")
+           .groupBy(F.col("set_id").alias("b"), F.col("leader.set_id").alias("a")).agg(F.count("*").alias("shared")))
+    return met.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
+
+
+def _all_candidates(rows: DataFrame) -> DataFrame:
+    """All pairs of different groups whose sizes and shared shingles allow a link.
+
+    The smaller class of a pair must allow a partner of its own size or more. The larger one is entered
+    under each size it allows, in bands of two percent, so edited copies don't meet each other in vain.
+    """
+    band = lambda size: F.floor(F.log(size) * 50)
+    columns = ("set_id", "n", "most", "label")
+    named = lambda s: [F.col(c).alias(f"{c}_{s}") for c in columns]
+    small = rows.where("most >= n").select("token", band(F.col("n")).alias("band"), *named("a"))
+    large = rows.where(f"most >= {_LEAST}").select("token", F.explode(F.sequence(
+        band(F.expr(_LEAST)), band(F.least("n", "most")))).alias("band"), *named("b"))
+    fits = "label_a != label_b and n_a <= n_b and n_b <= most_a and n_a <= most_b"
+    return small.join(large, ["token", "band"]).where(fits).select(
+        F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
+
+
 def set_components(sets: DataFrame) -> DataFrame:
     """node and component of the classes that similarity links to others."""
     # A class whose rarest shingles are its own has fewer left to look partners up by.
     rare = f"(n - {_LEAST} + 1 - (n - size(tokens)))"
-    buckets = written(sets.select("set_id", "n", F.explode(F.expr(
-        f"slice(tokens, cast(size(tokens) - {rare} + 1 as int), cast({rare} as int))")).alias("token")), "rare-shingles")
+    # An original has no shingles of its own, while each of its edited copies has; so it leads.
+    own_share = ((F.col("n") - F.size("tokens")) / F.col("n")).alias("own_share")
+    begin = f"cast(size(tokens) - {rare} as int)"
+    looked_up = sets.select("set_id", "n", own_share, F.expr(begin).alias("begin"), F.posexplode(F.expr(
+        f"slice(tokens, {begin} + 1, cast({rare} as int))")).alias("place", "token"))
+    # Where a token is the rarest that two sets share, only it and more common ones can overlap. That bounds
+    # the size of a partner.
+    most = F.expr(f"(100 + {MIN_PERCENT}) * (begin + place + 1) div {MIN_PERCENT} - n").alias("most")
+    buckets = written(looked_up.select("set_id", "n", "own_share", most, "token"), "rare-shingles")
     links = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
     labels = None
     for attempt in range(LEADER_ROUNDS + 1):
-        rows = buckets.withColumn("label", F.col("set_id")) if labels is None else buckets.join(
-            labels, buckets["set_id"] == labels["node"], "left").select(
-            "set_id", "n", "token", F.coalesce("component", "set_id").alias("label"))
-        leaders = (rows.groupBy("token").agg(F.min(F.struct("label", "set_id", "n")).alias("leader"),
-                                             F.max("label").alias("last")).where("leader.label != last"))
-        if attempt < LEADER_ROUNDS:
-            met = (rows.join(leaders.select("token", "leader"), "token").where("label != leader.label")
-                   .groupBy(F.col("set_id").alias("b"), F.col("leader.set_id").alias("a")).agg(F.count("*").alias("shared")))
-            pairs = met.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
-        else:
-            apart = rows.join(leaders.select("token"), "token", "left_semi")
-            left, right = (apart.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set_id", "n", "label")])
-                           for s in "ab")
-            near = f"100 * least(n_a, n_b) >= {MIN_PERCENT} * greatest(n_a, n_b)"
-            pairs = (left.join(right, "token").where("label_a < label_b").where(near)
-                     .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())
-        links = links.union(written(linked(written(pairs, "candidates"), sets), "links"))
+        rows = _open_buckets(buckets, labels)
+        pairs = written(_with_leaders(rows) if attempt < LEADER_ROUNDS else _all_candidates(rows), "candidates")
+        links = links.union(written(linked(pairs, sets), "links"))
         labels = connected_components(links)
     return labels
 
