@@ -10,7 +10,7 @@ A block never has more passages than its space has dimensions, so projecting los
 is read once for term counts and once for each PASS_BLOCKS blocks.
 
 Defined results: null and empty texts contain nothing; passages of fewer than MIN_WORDS words are not
-looked for; repeated rows each get their own, equal result; other columns are ignored or kept as they are.
+looked for, nor are passages of nothing but very common words; repeated rows each get their own, equal result; other columns are ignored or kept as they are.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ BLOCK_PASSAGES = 256
 PASS_BLOCKS = 16
 
 STRETCH_WORDS, STRETCH_STEP = 48, 16
-MIN_COSINE = 0.45
+MIN_COSINE = 0.6
+#: Terms below this weight, which over a third of all documents have, don't count.
+MIN_WEIGHT = 1.0
 #: Share of a passage's words, in order, that proves it; and the least share if the answer is there too.
 SURE_SHARE, LEAST_SHARE = 0.75, 0.6
 ANSWER_WORDS = 5
@@ -51,7 +53,8 @@ class Passage:
 class Space:
     """The latent space of one block: sorted terms, their weights and vectors, and the passages' vectors.
 
-    ``lightest`` is the least mass (sum of squared weights) with which a stretch can reach MIN_COSINE.
+    A stretch that comes close to any passage has at least the mass ``least_rare`` (a sum of squared
+    weights) in terms of weight ``rare`` or more.
     """
 
     terms: np.ndarray
@@ -59,7 +62,8 @@ class Space:
     vectors: np.ndarray
     passages: list[Passage]
     latent: np.ndarray
-    lightest: float
+    rare: float
+    least_rare: float
 
 
 def _passages(texts: pa.Array, ids: list) -> list[Passage]:
@@ -87,9 +91,16 @@ def _decompose(passages: list[Passage], idf: dict[int, float], seed: int = 3) ->
     directions = np.linalg.svd(basis.T @ rows, full_matrices=False)[2].T
     latent = rows @ directions
     latent /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
-    lightest = MIN_COSINE**2 * float(((rows > 0) * weights**2).sum(axis=1).min())
+    squares = (rows > 0) * weights**2
+    squares = squares[squares.any(axis=1)]
+    # Even with all common terms of a passage, a stretch needs some of its rare ones. The higher the border
+    # between them, the fewer stretches qualify, as long as every passage still needs rare terms.
+    for rare in np.linspace(weights.max(), 0, 50):
+        needed = MIN_COSINE**2 * squares.sum(axis=1) - squares[:, weights < rare].sum(axis=1)
+        if needed.min(initial=np.inf) > 0:
+            break
     return Space(terms, weights.astype(np.float32), (directions * weights[:, None]).astype(np.float32), passages,
-                 latent.astype(np.float32), lightest)
+                 latent.astype(np.float32), float(rare), float(needed.min(initial=np.inf)))
 
 
 def term_frequencies(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
@@ -128,7 +139,8 @@ def latent_spaces(docs: DataFrame, benchmark: DataFrame):
         if not passages:
             continue
         terms = np.unique(np.concatenate([p.words for p in passages]))
-        idf = {t: math.log((1 + n_docs) / (1 + n)) + 0.01 for t, n in term_frequencies(docs, terms).items()}
+        idf = {t: math.log((1 + n_docs) / (1 + n)) for t, n in term_frequencies(docs, terms).items()}
+        idf = {t: weight if weight >= MIN_WEIGHT else 0.0 for t, weight in idf.items()}
         groups = [passages[i : i + BLOCK_PASSAGES] for i in range(0, len(passages), BLOCK_PASSAGES)]
         tasks = docs.sparkSession.createDataFrame(
             [(pickle.dumps((g, {t: idf[t] for p in g for t in p.words.tolist()})),) for g in groups], "work binary")
@@ -165,40 +177,53 @@ def _verdict(passage: np.ndarray, region: np.ndarray) -> float:
     return share if share >= LEAST_SHARE and common_subsequence(answer, near) == len(answer) else 0.0
 
 
-def _search(space: Space, hashes: np.ndarray) -> dict[int, tuple[float, float, int]]:
-    """For each item in one text: share of words in order, cosine, and the first word of the stretch."""
-    place = np.minimum(np.searchsorted(space.terms, hashes), len(space.terms) - 1)
-    known = space.terms[place] == hashes
-    mass = np.concatenate(([0.0], np.cumsum(np.where(known, space.weights[place] ** 2, 0), dtype=np.float64)))
-    starts = np.arange(0, max(1, len(hashes) - STRETCH_WORDS + STRETCH_STEP), STRETCH_STEP)
-    ends = np.minimum(starts + STRETCH_WORDS, len(hashes))
-    own_mass = mass[ends] - mass[starts]
-    found: dict[int, tuple[float, float, int]] = {}
-    for k in np.flatnonzero(own_mass >= space.lightest):
-        start, end = starts[k], ends[k]
-        terms = place[start:end][known[start:end]]
-        cosines = space.latent @ space.vectors[terms].sum(axis=0) / math.sqrt(own_mass[k])
-        for i in np.flatnonzero(cosines >= MIN_COSINE):
-            passage = space.passages[i]
-            reach = len(passage.words)
-            share = _verdict(passage.words, hashes[max(0, start - reach) : end + reach])
-            if share:
-                best = (share, float(cosines[i]), int(start))
-                found[passage.item_id] = max(found.get(passage.item_id, best), best)
-    return found
+def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of overlapping stretches that cover all words of each text."""
+    sizes = np.diff(first)
+    counts = np.where(sizes < MIN_WORDS, 0, 1 + np.maximum(0, -(-(sizes - STRETCH_WORDS) // STRETCH_STEP)))
+    owner = np.repeat(np.arange(len(sizes)), counts)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = first[owner] + STRETCH_STEP * step
+    return owner, starts, np.minimum(starts + STRETCH_WORDS, first[owner + 1])
+
+
+def _candidates(space: Space, words: X.Words):
+    """(text, start, end, passage, cosine) of stretches that are close to a passage in the latent space."""
+    place = np.minimum(np.searchsorted(space.terms, words.hashes), len(space.terms) - 1)
+    known = np.flatnonzero((space.terms[place] == words.hashes) & (space.weights[place] > 0))
+    terms = place[known]
+    owner, starts, ends = _stretches(words.first)
+    low, high = np.searchsorted(known, starts), np.searchsorted(known, ends)
+    mass = np.concatenate(([0.0], np.cumsum(space.weights[terms] ** 2, dtype=np.float64)))
+    mass = mass[high] - mass[low]
+    rare = np.where(space.weights[terms] >= space.rare, space.weights[terms] ** 2, 0)
+    rare = np.concatenate(([0.0], np.cumsum(rare, dtype=np.float64)))
+    heavy = np.flatnonzero((rare[high] - rare[low] >= 0.999 * space.least_rare) & (high > low))
+    for i in range(0, len(heavy), 1000):  # bounds the working arrays
+        k = heavy[i : i + 1000]
+        counts = high[k] - low[k]
+        begins = np.cumsum(counts) - counts
+        own = np.repeat(low[k] - begins, counts) + np.arange(counts.sum())
+        sums = np.add.reduceat(space.vectors[terms[own]], begins, axis=0)
+        cosines = sums @ space.latent.T / np.sqrt(mass[k])[:, None]
+        for row, passage in zip(*np.nonzero(cosines >= MIN_COSINE), strict=True):
+            yield int(owner[k[row]]), int(starts[k[row]]), int(ends[k[row]]), passage, float(cosines[row, passage])
 
 
 def _find_in_texts(spaces: list[Space], texts: pa.Array):
-    """A dictionary of found items for each text."""
+    """For each text, its items with: share of words in order, cosine, and the first word of the stretch."""
     for _, part in X.text_slices(texts):
         words = X.words_of(part, lower=True)
-        for i in range(len(part)):
-            own = words.hashes[words.of(i)]
-            found: dict = {}
-            for space in spaces if len(own) >= MIN_WORDS else ():
-                for item, best in _search(space, own).items():
-                    found[item] = max(found.get(item, best), best)
-            yield found
+        found: list[dict] = [{} for _ in range(len(part))]
+        for space in spaces:
+            for text, start, end, i, cosine in _candidates(space, words):
+                passage, first, last = space.passages[i], words.first[text], words.first[text + 1]
+                reach = len(passage.words)
+                share = _verdict(passage.words, words.hashes[max(first, start - reach) : min(last, end + reach)])
+                if share:
+                    best = (share, cosine, int(start - first))
+                    found[text][passage.item_id] = max(found[text].get(passage.item_id, best), best)
+        yield from found
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
