@@ -255,6 +255,11 @@ def check_expected_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.value_report(warehouse_value_checks(loaded_warehouse(spark, tables_dir)))
 
 
+def require_expected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report of :func:`check_expected_value`, but the job fails once, naming every failed check."""
+    return quality.enforce(check_expected_value(spark, tables_dir), "check_name")
+
+
 # ---- reports ----------------------------------------------------------------------------
 
 def stability_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:

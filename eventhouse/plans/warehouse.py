@@ -67,6 +67,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def seeded(self, name: str) -> bool:
+        """Whether a whole-table write was committed; a stopped one leaves a folder without the mark."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if not self.exists(name):
@@ -96,6 +100,17 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(schemas.BATCH_DATE).parquet(self.path(name)))
 
+    def replace_dates(self, name: str, df: DataFrame, batch_dates) -> None:
+        """Make ``df`` all there is of ``batch_dates``, also where it has no rows for a date."""
+        files = lambda: set(self.read_dates(name, batch_dates).inputFiles()) if self.exists(name) else set()
+        before = files()
+        self.overwrite_partitions(name, df)
+        # A date that keeps its files got no rows; a static overwrite leaves its folder without any.
+        for day in sorted({f.split(f"{schemas.BATCH_DATE}=")[1][:10] for f in before & files()}):
+            empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(schemas.BATCH_DATE)
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.path(name)}/{schemas.BATCH_DATE}={day}")
+
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
 
@@ -114,7 +129,7 @@ def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: boo
     rows = staging_rows(inputs, start, end, hot_min_rows)
     if skip_missing:
         rows = rows.where(F.col(schemas.BATCH_DATE).isin(loaded))
-    wh.overwrite_partitions("staging", rows)
+    wh.replace_dates("staging", rows, loaded)
     return loaded
 
 
@@ -152,7 +167,7 @@ def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame]) -> dict[str, i
     added_counts = {}
     for dim in model.FACT_KEY_ORDER:
         name = f"{dim.role}_dim"
-        if not wh.exists(name):
+        if not wh.seeded(name):
             seed = seeds.get(dim.role)
             if seed is None:
                 seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
@@ -183,12 +198,15 @@ def production_fact(wh: Warehouse) -> DataFrame:
 
 
 def load_production_star(wh: Warehouse, seeds: dict[str, DataFrame],
-                         calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> None:
-    """Extend dimensions, fill the calendar, gate them, then overwrite the loaded fact partitions."""
+                         calendar_start=CALENDAR_START, calendar_end=CALENDAR_END, batch_dates=()) -> None:
+    """Extend dimensions, fill the calendar, gate them, then overwrite the loaded fact partitions.
+
+    Of ``batch_dates``, those left without rows lose their old fact rows.
+    """
     extend_dimensions(wh, seeds)
     load_calendar_if_empty(wh, calendar_start, calendar_end)
     gate(production_table_checks(wh))
-    wh.overwrite_partitions("fact", production_fact(wh))
+    wh.replace_dates("fact", production_fact(wh), batch_dates)
 
 
 def load_warehouse_date_range(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
@@ -205,7 +223,7 @@ def load_warehouse_date_range(inputs: RawInputs, wh: Warehouse, start=DEFAULT_ST
     if not loaded:
         return loaded
     load_staging_star(wh, loaded)
-    load_production_star(wh, inputs.seed_dimensions, calendar_start, calendar_end)
+    load_production_star(wh, inputs.seed_dimensions, calendar_start, calendar_end, loaded)
     return loaded
 
 
@@ -280,7 +298,7 @@ def replay_daily_loads_in_one_pass(inputs: RawInputs, wh: Warehouse, start=DEFAU
     gate(staged_table_checks(wh))
     for dim in model.FACT_KEY_ORDER:
         name = f"{dim.role}_dim"
-        if not wh.exists(name):
+        if not wh.seeded(name):
             seed = inputs.seed_dimensions.get(dim.role)
             if seed is None:
                 seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])

@@ -1,54 +1,70 @@
-"""Headerless tab-separated files that round-trip values exactly.
+r"""Headerless tab-separated files that round-trip values exactly and stay splittable.
 
-Written fields keep leading and trailing spaces, quotes and tabs inside values are
-quoted and escaped by doubling, an empty string is written as ``""`` and a null as
-``\\N``, so reading back with the same options returns every value as written.
-Values containing line breaks need ``multi_line=True`` when read, which makes files
-unsplittable, so it is off by default.
+A row is one line. Inside values a backslash, tab, line break and carriage return are written as
+``\\``, ``\t``, ``\n`` and ``\r``, and a null as ``\N``, which no text is written as. Every other
+character, quotes included, stands for itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-NULL_TOKEN = "\\N"
+NULL_MARK = r"\N"
+ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
+LINE_OPTIONS = {"lineSep": "\n"}
 
-WRITE_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": NULL_TOKEN,
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
 
-READ_OPTIONS = {
-    "sep": "\t",
-    "header": "false",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": NULL_TOKEN,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+def _escaped(value: Column) -> Column:
+    value = F.replace(value, F.lit("\\"), F.lit("\\\\"))
+    for plain, mark in ESCAPES.items():
+        value = F.replace(value, F.lit(plain), F.lit(mark))
+    return value
+
+
+def _unescaped(value: Column) -> Column:
+    """What stands between escaped backslashes has no other backslashes than those of marks."""
+    def restore(part: Column) -> Column:
+        for plain, mark in ESCAPES.items():
+            part = F.replace(part, F.lit(mark), F.lit(plain))
+        return part
+
+    parts = F.transform(F.split(value, r"\\\\", -1), restore)
+    return F.when(F.contains(value, F.lit("\\")), F.array_join(parts, "\\")).otherwise(value)
+
+
+def tsv_line(columns: list[str]) -> Column:
+    """The named columns as one line."""
+    return F.concat_ws("\t", *[F.coalesce(_escaped(F.col(f"`{c}`").cast("string")), F.lit(NULL_MARK)) for c in columns])
+
+
+def tsv_fields(schema: T.StructType, fail_fast: bool = False) -> list[Column]:
+    """The columns of ``schema`` from a line in ``value``, by position.
+
+    What is missing or doesn't fit its type becomes null, or with ``fail_fast`` fails the job.
+    """
+    parts = F.split("value", "\t", -1)
+    wrong = F.raise_error(F.concat(F.lit("line does not fit the schema: "), F.substring("value", 1, 200)))
+    fields = []
+    for i, field in enumerate(schema.fields):
+        raw = F.get(parts, F.lit(i))
+        text = F.when(raw != NULL_MARK, _unescaped(raw))
+        value = text.try_cast(field.dataType)
+        if fail_fast:
+            misfit = (F.size(parts) != len(schema.fields)) | (text.isNotNull() & value.isNull())
+            value = F.when(misfit, wrong.cast(field.dataType)).otherwise(value)
+        fields.append(value.alias(field.name))
+    return fields
 
 
 def write_tsv(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``df``'s columns as headerless TSV; ``append`` never touches existing files."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.select(tsv_line(df.columns)).write.mode(mode).options(**LINE_OPTIONS).text(path)
 
 
-def read_tsv(spark: SparkSession, path, schema, fail_fast: bool = False, multi_line: bool = False,
+def read_tsv(spark: SparkSession, path, schema: T.StructType, fail_fast: bool = False,
              recursive: bool = False) -> DataFrame:
-    """Read files written by :func:`write_tsv` with a declared schema, by position.
-
-    ``fail_fast`` rejects the whole read when a line does not fit the schema.
-    """
-    reader = (spark.read.schema(schema).options(**READ_OPTIONS)
-              .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
-              .option("multiLine", str(multi_line).lower()))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.csv(path)
+    """Read files written by :func:`write_tsv` with a declared schema."""
+    lines = spark.read.options(**LINE_OPTIONS).option("recursiveFileLookup", str(recursive).lower()).text(path)
+    return lines.select(*tsv_fields(schema, fail_fast))

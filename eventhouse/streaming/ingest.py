@@ -13,20 +13,20 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse import schemas
-from eventhouse.sinks.tsv import READ_OPTIONS
+from eventhouse.sinks.tsv import LINE_OPTIONS, tsv_fields
 
 
 def staged_file_stream(spark: SparkSession, landing: str, archive_dir: str | None = None,
                        max_files_per_trigger: int | None = None):
     """Rows of landed staging files: 28 strings plus ``batch_date`` from the file name's date."""
-    reader = spark.readStream.schema(schemas.STAGING_SCHEMA).options(**READ_OPTIONS)
+    reader = spark.readStream.options(**LINE_OPTIONS)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(landing)
     day = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]{8})", 1)
-    return rows.withColumn(schemas.BATCH_DATE, F.to_date(day, "yyyyMMdd"))
+    return reader.text(landing).select(*tsv_fields(schemas.STAGING_SCHEMA),
+                                       F.to_date(day, "yyyyMMdd").alias(schemas.BATCH_DATE))
 
 
 def ingest_staged_files(spark: SparkSession, landing: str, table: str, checkpoint: str,

@@ -2,8 +2,8 @@
 
 Both raw inputs are file streams of rows that keep their file name in ``source_file``.
 Each side is cleaned exactly as in the batch job, then the two streams are joined on
-event id and batch date; the batch date is also the streams' event time, with a
-watermark, so the join can drop state for days that can no longer receive files. The
+event id and batch date; the batch date is also the streams' event time. The join
+keeps its state unless a watermark says after how many days files can no longer arrive. The
 four lookups are static and broadcast. The Parquet sink and the checkpoint make the
 output exactly-once across stops and restarts.
 """
@@ -37,12 +37,11 @@ def raw_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
 
 
 def staging_stream(exports: DataFrame, mentions: DataFrame, lookups: dict,
-                   watermark_delay: str | None = "3 days") -> DataFrame:
+                   watermark_delay: str | None = None) -> DataFrame:
     """Streaming staging rows from streaming raw exports and mentions.
 
-    ``watermark_delay`` bounds how late (in batch days) a file may land and still meet
-    its partners; ``None`` keeps all join state forever, which is exact for any arrival
-    order but grows without bound.
+    By default files may land in any order and still meet their partners, and the join state grows
+    with the input. ``watermark_delay`` bounds that state, but drops rows of files that land later.
     """
     events = _with_event_time(cleansing.clean_events(raw.readable_exports(exports)), watermark_delay)
     ments = _with_event_time(raw.readable_mentions(mentions).select(
@@ -53,7 +52,7 @@ def staging_stream(exports: DataFrame, mentions: DataFrame, lookups: dict,
 
 
 def run_staging_stream(spark: SparkSession, exports_dir: str, mentions_dir: str, lookups: dict,
-                       table: str, checkpoint: str, watermark_delay: str | None = "3 days",
+                       table: str, checkpoint: str, watermark_delay: str | None = None,
                        max_files_per_trigger: int | None = None) -> None:
     """Process every landed file not yet consumed, append staging rows, then stop."""
     rows = staging_stream(raw_stream(spark, exports_dir, RAW_EXPORT_SCHEMA, max_files_per_trigger),

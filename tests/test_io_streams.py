@@ -12,7 +12,8 @@ from eventhouse.sources import files, lookups, tsv
 from eventhouse.streaming import ingest, reports as stream_reports
 
 # Made-up values that stress the text format: spaces, quotes, tabs, empty strings, nulls.
-ODD = [(" lead", "trail ", 'say "hi"', "a\tb", "", None), ("\\N?", "x", None, "", " ", '"')]
+ODD = [(" lead", "trail ", 'say "hi"', "a\tb", "", None), ("\\N?", "x", None, "", " ", '"'),
+       ("\\N", "a\nb\r\n", "\\", "\\n\\\\t", "\\\n", None), (None, "", "", "", "", "")]
 SCHEMA = "a string, b string, c string, d string, e string, f string"
 
 

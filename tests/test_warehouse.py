@@ -160,3 +160,33 @@ def test_reload_replaces_only_that_day(spark, golden):
     after = golden.read("fact").collect()
     assert sorted(map(tuple, after), key=str) == sorted(map(tuple, before), key=str)
     assert golden.read("actor_class_dim").count() == 3
+
+
+def test_redelivery_that_empties_a_day_stops_the_load(spark, golden):
+    fact = sorted(map(str, golden.read("fact").collect()))
+    with pytest.raises(DataQualityError, match="empty table: staging"):
+        load(spark, golden, inputs(spark, mentions=[("99", "a", "u", DAY1)]))
+    assert golden.read("staging").count() == 0
+    assert sorted(map(str, golden.read("fact").collect())) == fact
+
+
+def test_day_left_without_rows_loses_its_facts(spark):
+    wh = W.Warehouse(spark, new_folder(spark, "two-days"))
+    second = event("9", "20190102", ("PARIS", "FRA", "GOV", None), NONE4, "010", "5.0", "1", file=DAY2)
+    load(spark, wh, inputs(spark, [*EVENTS, second], [*MENTIONS, ("9", "a", "u", DAY2)]), end="2019-01-03")
+    assert wh.read("fact").where("batch_date = '2019-01-02'").count() == 1
+    load(spark, wh, inputs(spark, [*EVENTS, second]), end="2019-01-03")
+    assert wh.read("fact").where("batch_date = '2019-01-02'").count() == 0
+    assert wh.read("fact").where("batch_date = '2019-01-01'").count() > 0
+
+
+def test_stopped_seeding_starts_again(spark):
+    wh = W.Warehouse(spark, new_folder(spark, "stopped"))
+    raw_inputs = inputs(spark)
+    raw_inputs.seed_dimensions["location"] = spark.createDataFrame(
+        [(40, "BRA", "America", "South", "Brazil")], W.TABLE_SCHEMAS["location_dim"])
+    # An unfinished write, made up for the test: a folder with files that no job committed.
+    spark.range(1).write.parquet(f"{wh.path('location_dim')}/_temporary/0")
+    load(spark, wh, raw_inputs)
+    keys = {r.cntrycd: r.evntloc_key for r in wh.read("location_dim").collect()}
+    assert keys["BRA"] == 40 and min(k for c, k in keys.items() if c != "BRA") == 41
