@@ -107,6 +107,44 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("location_dim")
 
 
+def load_late_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The production fact of a load of its own, with the mentions that came days after their event."""
+    configure(spark)
+    inputs, wh = inputs_of(spark, tables_dir), W.Warehouse(spark, new_folder(spark, "late-mentions"))
+    W.load_warehouse_date_range(inputs, wh)
+    W.load_late_mentions(inputs, wh)
+    return wh.read("fact")
+
+
+def reset_and_reload_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point all table names at new, empty tables and load the period without any earlier dimension.
+
+    Files of the tables that had the names before are left to whoever owns them.
+    """
+    configure(spark)
+    inputs, wh = inputs_of(spark, tables_dir), W.Warehouse(spark, new_folder(spark, "warehouse"))
+    inputs.seed_dimensions = {}
+    wh.name_tables()
+    W.load_warehouse_date_range(inputs, wh)
+    wh.name_tables()
+    return spark.table("production.fact")
+
+
+EVENTS_BY_RELIGION_AND_CLASS = """
+SELECT c.relcat, e.envtclsdesc, COUNT(DISTINCT f.globaleventid) AS events, SUM(f.evnt_cnt) AS event_count
+FROM production.fact f
+JOIN production.category_dim c ON f.evntcat_key = c.evntcat_key
+JOIN production.event_class_dim e ON f.evntcls_key = e.evntcls_key
+GROUP BY c.relcat, e.envtclsdesc"""
+
+
+def query_warehouse_by_name(spark: SparkSession, tables_dir: str,
+                            sql: str = EVENTS_BY_RELIGION_AND_CLASS) -> DataFrame:
+    """Rows of any SQL text over the warehouse's tables by name."""
+    loaded_warehouse(spark, tables_dir).name_tables()
+    return spark.sql(sql)
+
+
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept and lost per stage and batch date."""
     wh = loaded_warehouse(spark, tables_dir)
@@ -230,14 +268,13 @@ def warehouse_value_checks(wh: W.Warehouse) -> list:
     def duplicate_codes(dim: DataFrame, code: str) -> DataFrame:
         return dim.groupBy(code).count().where(F.col("count") > 1).agg(F.count(F.lit(1)))
 
-    # Every key is looked up in its (broadcast) dimension in one pass over the fact.
+    # Every key is looked up in its dimension in one pass over the fact.
     flagged, flags = fact, []
     lookups = [(d.key, dims[d.role].select(d.key)) for d in model.FACT_KEY_ORDER]
     lookups.append(("date_key", wh.read("calendar").select(F.col("datekey").alias("date_key"))))
     for key, members in lookups:
         flag = f"_has_{key}"
-        flagged = flagged.join(
-            joins.broadcast_if_bounded(members.distinct().withColumn(flag, F.lit(True))), [key], "left")
+        flagged = flagged.join(members.distinct().withColumn(flag, F.lit(True)), [key], "left")
         flags.append(F.col(flag).isNull())
     unresolved = flagged.agg(F.count_if(reduce(lambda a, b: a | b, flags)))
     return [
@@ -299,6 +336,30 @@ def stability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stability_by_month(*_star(spark, tables_dir))
 
 
+def stability_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, location, _, calendar = _star(spark, tables_dir)
+    return reports.stability_by_country_month(fact, location, calendar)
+
+
+def actor_type_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, location, _, calendar = _star(spark, tables_dir)
+    actors = loaded_warehouse(spark, tables_dir).read("actor_class_dim")
+    return reports.actor_type_stability(fact, actors, location, calendar, REPORT_YEAR, REPORT_MONTH)
+
+
+def late_event_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_event_share(loaded_warehouse(spark, tables_dir).read("fact"))
+
+
+def sharpest_stability_drop_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fact, location, _, calendar = _star(spark, tables_dir)
+    return reports.sharpest_stability_drop_by_country(fact, location, calendar)
+
+
+def outlet_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.outlet_concentration(raw.RawTables(spark, tables_dir).mentions)
+
+
 def approx_score_quantiles_by_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact, location, _, calendar = _star(spark, tables_dir)
     return reports.approx_score_quantiles_by_continent(fact, location, calendar)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventhouse.model import Dimension
-from eventhouse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_bounded
+
+# Up to so many new members are numbered by one ordered window, more of them by a distributed sort.
+WINDOW_MAX_ROWS = 200_000
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -29,7 +31,7 @@ def anti_join_new_members(staged: DataFrame, existing: DataFrame, dim: Dimension
 
     A null code never matches, so it is always new; two variants of a new code both are.
     """
-    codes = broadcast_if_bounded(existing.select(dim.code).distinct())
+    codes = existing.select(dim.code).distinct()
     return staged.join(codes, [dim.code], "left_anti")
 
 
@@ -67,28 +69,30 @@ def dense_keys(rows: DataFrame, order: list[str], first_key: int, key: str) -> D
             .drop("_id", "_part", "_pos", "_offset"))
 
 
+def number_rows(rows: DataFrame, order: list[str], existing: DataFrame, key: str,
+                window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+    """``rows`` with keys in ``order`` that continue after the largest one of ``existing``.
+
+    Code lists are numbered by one ordered window; more than ``window_max_rows`` rows by :func:`dense_keys`,
+    which gives the same keys.
+    """
+    first = max_key(existing, key) + 1
+    if rows.limit(window_max_rows + 1).count() > window_max_rows:
+        return dense_keys(rows, order, first, key)
+    position = F.row_number().over(Window.orderBy(*(F.col(c).asc() for c in order)))
+    return rows.withColumn(key, (F.lit(first) - 1 + position).cast("long"))
+
+
 def assign_surrogate_keys(new_members: DataFrame, existing: DataFrame, dim: Dimension,
-                          bounded_rows: int = BROADCAST_MAX_ROWS, known_count: int | None = None) -> DataFrame:
+                          window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
     """Give new members keys ``m + 1, m + 2, ...`` ordered by code then attributes.
 
     ``m`` is the dimension's largest key, or -1 for an empty dimension so keys start at 0.
     New members are distinct rows, so the order is total and the keys are deterministic.
-    When a bounded count shows at most ``bounded_rows`` new members (always the case for
-    code lists), one ordered window numbers them; larger inputs use :func:`dense_keys`.
     Returns the dimension's columns: key first, then the lookup columns.
     """
     members = new_members.select(*dim.fields)
-    n = members.limit(bounded_rows + 1).count() if known_count is None else known_count
-    if n == 0:
-        return members.select(F.lit(None).cast("long").alias(dim.key), *dim.fields).limit(0)
-    first = max_key(existing, dim.key) + 1
-    if n <= bounded_rows:
-        order = [F.col(c).asc() for c in dim.order]
-        keyed = members.withColumn(
-            dim.key, (F.lit(first) - 1 + F.row_number().over(Window.orderBy(*order))).cast("long"))
-    else:
-        keyed = dense_keys(members, dim.order, first, dim.key)
-    return keyed.select(*dim.columns)
+    return number_rows(members, dim.order, existing, dim.key, window_max_rows).select(*dim.columns)
 
 
 def insert_new_members(staged: DataFrame, existing: DataFrame, dim: Dimension) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,9 @@
 """Joins of the warehouse: events to mentions, rows to lookups and dimensions, fact to star.
 
-Lookups, dimensions and the calendar are code lists or date ranges; they are broadcast
-only after a cheap bounded count proves them small, and otherwise left to a shuffle join.
-The one join between two growing tables, events to mentions, splits hot keys off so a
-single heavily covered event never lands in one task.
+All are plain equi-joins. Lookups, dimensions and the calendar are small files, which Spark broadcasts
+by their known sizes; should one outgrow the broadcast threshold, its join becomes a shuffle join. Mentions
+of one heavily covered event can hold a large share of all rows; adaptive execution splits such partitions
+of the event-mention join over many tasks (see :mod:`eventhouse.session`).
 """
 
 from __future__ import annotations
@@ -13,60 +13,15 @@ from pyspark.sql import functions as F
 
 from eventhouse import model, schemas
 
-# Row bound under which a lookup, dimension or calendar is shipped to every task.
-BROADCAST_MAX_ROWS = 200_000
 
-# Mentions of one (event, batch date) above which the pair is treated as a hot key.
-HOT_KEY_MIN_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it costs little even when the
-    table is unexpectedly large; a large side then falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def hot_keys(rows: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """Key values holding at least ``min_rows`` rows.
-
-    Counting is a partial (map-side) aggregate, and at most ``rows / min_rows`` keys can
-    qualify, so the result is small enough to broadcast by construction.
-    """
-    return (rows.groupBy(*keys).count()
-            .where(F.col("count") >= min_rows)
-            .select(*keys))
-
-
-def split_hot_join(many: DataFrame, one: DataFrame, keys: list[str],
-                   min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Inner equi-join of a large, possibly skewed side ``many`` with ``one``.
-
-    Keys with at least ``min_rows`` rows on the ``many`` side are joined map-side against
-    a broadcast of ``one``'s rows for just those keys; every other key goes through the
-    ordinary shuffle join. The union is exactly the plain inner join.
-    """
-    hot = F.broadcast(hot_keys(many, keys, min_rows))
-    one_hot = F.broadcast(one.join(hot, keys, "left_semi"))
-    hot_pairs = many.join(one_hot, keys)
-    cold_pairs = many.join(hot, keys, "left_anti").join(one, keys)
-    return cold_pairs.unionByName(hot_pairs)
-
-
-def join_event_mentions(events: DataFrame, mentions: DataFrame,
-                        hot_min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+def join_event_mentions(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pair each event row with the same batch date's mention rows of the same event.
 
     Both inputs carry ``batch_date``; a mention filed on another day than its event's
     export never matches. Repeated rows on either side multiply. ``mentions`` keeps
     whichever columns the caller selected.
     """
-    keys = ["globaleventid", schemas.BATCH_DATE]
-    return split_hot_join(mentions, events, keys, hot_min_rows)
+    return mentions.join(events, ["globaleventid", schemas.BATCH_DATE])
 
 
 def enrich_with_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
@@ -79,7 +34,7 @@ def enrich_with_lookups(rows: DataFrame, lookups: dict[str, DataFrame]) -> DataF
     out = rows
     for dim in model.LOOKUP_ORDER:
         lookup = lookups[dim.role].select(*dim.fields)
-        out = out.join(broadcast_if_bounded(lookup), [dim.code])
+        out = out.join(lookup, [dim.code])
     return out.select(*schemas.STAGING_FIELDS, schemas.BATCH_DATE)
 
 
@@ -91,7 +46,7 @@ def resolve_surrogate_keys(staged_fact: DataFrame, dims: dict[str, DataFrame]) -
     out = staged_fact
     for dim in model.FACT_KEY_ORDER:
         members = dims[dim.role].select(dim.code, F.col(dim.key).cast("long"))
-        out = out.join(broadcast_if_bounded(members), [dim.code])
+        out = out.join(members, [dim.code])
     return out.select(
         "globaleventid", "event_date", *(d.key for d in model.FACT_KEY_ORDER),
         "evntname", "actorname", "goldstein_scale", "num_mentions", "evnt_cnt",
@@ -100,18 +55,16 @@ def resolve_surrogate_keys(staged_fact: DataFrame, dims: dict[str, DataFrame]) -
 
 def resolve_date_key(keyed: DataFrame, calendar: DataFrame) -> DataFrame:
     """Give rows the calendar's ``datekey`` and drop rows dated outside the calendar."""
-    days = broadcast_if_bounded(calendar.select(F.col("date").alias("event_date"),
-                                                F.col("datekey").alias("date_key")))
+    days = calendar.select(F.col("date").alias("event_date"), F.col("datekey").alias("date_key"))
     return keyed.join(days, ["event_date"]).select(*schemas.FACT_FIELDS, schemas.BATCH_DATE)
 
 
 def star_join(fact: DataFrame, location: DataFrame, event_class: DataFrame,
               calendar: DataFrame) -> DataFrame:
     """The fact joined to its location, event class and calendar dimensions on surrogate keys."""
-    loc = broadcast_if_bounded(location.select("evntloc_key", "cntrycd", "continent", "region", "cntry"))
-    cls = broadcast_if_bounded(event_class.select("evntcls_key", "envtclsdesc", "evnttypdesc"))
-    cal = broadcast_if_bounded(calendar.select(
-        F.col("datekey").alias("date_key"), "date", "calendaryear", "calendarmonth"))
+    loc = location.select("evntloc_key", "cntrycd", "continent", "region", "cntry")
+    cls = event_class.select("evntcls_key", "envtclsdesc", "evnttypdesc")
+    cal = calendar.select(F.col("datekey").alias("date_key"), "date", "calendaryear", "calendarmonth")
     return (fact.join(loc, ["evntloc_key"])
                 .join(cls, ["evntcls_key"])
                 .join(cal, ["date_key"]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -85,6 +85,11 @@ class ValueCheck:
     expected: int
 
 
+def sql_check(spark: SparkSession, name: str, sql: str, expected: int) -> ValueCheck:
+    """A check stated as SQL text over named tables."""
+    return ValueCheck(name, spark.sql(sql), expected)
+
+
 def value_report(checks: list[ValueCheck]) -> DataFrame:
     """``check_name, observed, expected, passed`` for scalar checks, computed in one job."""
     parts = []

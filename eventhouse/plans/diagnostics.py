@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from eventhouse import model, schemas
 from eventhouse.functions.scalars import lower_host
-from eventhouse.operators.joins import broadcast_if_bounded
 from eventhouse.plans.staging import RawInputs, clean_event_rows, filled_rows
 from eventhouse.sources import raw
 from eventhouse.sources.files import days
@@ -110,19 +109,18 @@ LOOKUP_NAMES = {"event_class": "event", "actor_class": "actor", "location": "loc
 def unmatched_code_report(inputs: RawInputs, start=None, end=None) -> DataFrame:
     """Codes the lookup joins silently drop, with the number of filled rows carrying each.
 
-    The filled rows are first counted per code combination, which collapses them to at
-    most (#event codes x #actor codes x #countries x #religions) rows before the four
-    anti-joins with the broadcast lookups.
+    The filled rows are counted per code combination, then per single code, before one anti-join
+    with the codes of all four lookups.
     """
     codes = [d.code for d in model.LOOKUP_ORDER]
     combos = filled_rows(inputs, start, end).groupBy(*codes).agg(F.count(F.lit(1)).alias("_n"))
-    parts = []
-    for dim in model.LOOKUP_ORDER:
-        known = broadcast_if_bounded(inputs.lookups[dim.role].select(dim.code).distinct())
-        missing = combos.join(known, [dim.code], "left_anti")
-        parts.append(missing.groupBy(dim.code).agg(F.sum("_n").cast("long").alias("rows"))
-                     .select(F.lit(LOOKUP_NAMES[dim.role]).alias("lookup"), F.col(dim.code).alias("code"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    single = F.array(*[F.struct(F.lit(LOOKUP_NAMES[d.role]).alias("lookup"), F.col(d.code).alias("code"))
+                       for d in model.LOOKUP_ORDER])
+    used = combos.select("_n", F.inline(single)).groupBy("lookup", "code").agg(F.sum("_n").cast("long").alias("rows"))
+    known = reduce(DataFrame.unionByName, [
+        inputs.lookups[d.role].select(F.lit(LOOKUP_NAMES[d.role]).alias("lookup"), F.col(d.code).alias("code"))
+        for d in model.LOOKUP_ORDER])
+    return used.join(known, ["lookup", "code"], "left_anti")
 
 
 def dimension_attribute_drift(staged_location: DataFrame, location_dim: DataFrame) -> DataFrame:
@@ -134,7 +132,7 @@ def dimension_attribute_drift(staged_location: DataFrame, location_dim: DataFram
     differs = (~F.col("dim_continent").eqNullSafe(F.col("staged_continent"))
                | ~F.col("dim_region").eqNullSafe(F.col("staged_region"))
                | ~F.col("dim_cntry").eqNullSafe(F.col("staged_cntry")))
-    return (staged.join(broadcast_if_bounded(dim), ["cntrycd"]).where(differs)
+    return (staged.join(dim, ["cntrycd"]).where(differs)
             .select("cntrycd", F.col("evntloc_key").cast("long"), "dim_continent", "dim_region", "dim_cntry",
                     "staged_continent", "staged_region", "staged_cntry"))
 

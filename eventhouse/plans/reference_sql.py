@@ -274,3 +274,50 @@ SELECT days.batch_date,
   (SELECT count(*) FROM staging WHERE staging.batch_date = days.batch_date) AS staging_rows,
   (SELECT count(*) FROM fact WHERE fact.batch_date = days.batch_date) AS fact_rows
 FROM days"""
+
+STABILITY_BY_COUNTRY_MONTH_SQL = WAREHOUSE_CTES + f"""
+SELECT calendaryear, calendarmonth, cntrycd, cntry, {_mean("sum(CAST(goldstein_scale * 10 AS BIGINT))", "count(*)")} AS avg_goldstein,
+       count(*) AS event_count
+FROM star GROUP BY calendaryear, calendarmonth, cntrycd, cntry"""
+
+ACTOR_TYPE_STABILITY_SQL = WAREHOUSE_CTES + f"""
+SELECT a.acttypdesc, l.continent, {_mean("sum(CAST(goldstein_scale * 10 AS BIGINT))", "count(*)")} AS avg_goldstein,
+       count(*) AS event_count
+FROM fact f JOIN actor_d a ON f.actor_key = a.actor_key JOIN location_d l ON f.evntloc_key = l.evntloc_key
+WHERE f.date_key // 100 = 202501 GROUP BY a.acttypdesc, l.continent"""
+
+LATE_EVENT_SHARE_SQL = WAREHOUSE_CTES + """
+SELECT f.batch_date, count(*) AS fact_rows, count(*) FILTER (WHERE cal.date < f.batch_date) AS late_rows,
+       count(*) FILTER (WHERE cal.date < f.batch_date) / count(*) AS late_share
+FROM fact f JOIN calendar cal ON f.date_key = cal.datekey GROUP BY f.batch_date"""
+
+SHARPEST_STABILITY_DROP_BY_COUNTRY_SQL = WAREHOUSE_CTES + f"""
+, weekly AS (
+  SELECT cntrycd, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS n,
+         {_mean("sum(CAST(goldstein_scale * 10 AS BIGINT))", "count(*)")} AS mean
+  FROM star GROUP BY ALL
+), changes AS (
+  SELECT w.cntrycd, w.week_start, b.mean AS avg_before, b.n AS rows_before, w.mean AS avg_after,
+         w.n AS rows_after, CAST(w.mean - b.mean AS DECIMAL(10, 2)) AS change
+  FROM weekly w JOIN weekly b ON w.cntrycd = b.cntrycd AND b.week_start + 7 = w.week_start
+)
+SELECT * FROM changes WHERE change < 0
+QUALIFY row_number() OVER (PARTITION BY cntrycd ORDER BY change, week_start) = 1"""
+
+OUTLET_CONCENTRATION_SQL = WAREHOUSE_CTES + """
+, outlets AS (SELECT batch_date, lower(newsource) AS outlet, count(*) AS n FROM me GROUP BY ALL)
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY batch_date ORDER BY n DESC) AS place FROM outlets)
+SELECT batch_date, CAST(sum(n) AS BIGINT) AS mention_rows,
+       CAST(sum(n) FILTER (WHERE place <= 10) AS BIGINT) AS top10_rows,
+       sum(n) FILTER (WHERE place <= 10) / sum(n) AS top10_share
+FROM ranked GROUP BY batch_date"""
+
+EVENTS_BY_RELIGION_AND_CLASS_SQL = WAREHOUSE_CTES + """
+SELECT c.relcat, e.envtclsdesc, count(DISTINCT f.globaleventid) AS events, CAST(sum(f.evnt_cnt) AS BIGINT) AS event_count
+FROM fact f JOIN category_d c ON f.evntcat_key = c.evntcat_key JOIN event_class_d e ON f.evntcls_key = e.evntcls_key
+GROUP BY c.relcat, e.envtclsdesc"""
+
+# Without location_dim, locations too are numbered from 0.
+FRESH_FACT_SQL = (WAREHOUSE_CTES.replace("WITH ex AS", "WITH no_dim AS (SELECT * FROM location_dim WHERE false), ex AS")
+                  .replace("FROM location_dim d", "FROM no_dim d").replace("FROM location_dim\n", "FROM no_dim\n")
+                  .replace("FROM location_dim)", "FROM no_dim)") + "SELECT * FROM fact")

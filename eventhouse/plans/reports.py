@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventhouse.functions.scalars import date_key_bounds_of_month, rounded_mean, tenths
-from eventhouse.operators.joins import broadcast_if_bounded, star_join, star_rows
+from eventhouse import schemas
+from eventhouse.functions.scalars import date_key_bounds_of_month, lower_host, rounded_mean, tenths
+from eventhouse.operators.joins import star_join, star_rows
+from eventhouse.sources import raw
 
 # Buckets per group for the first round of a per-group top-k, so no single task ever
 # ranks all events of a busy day.
@@ -65,7 +67,10 @@ def compare_stability(fact, location, event_class, calendar, period_a: tuple, pe
     rounded averages are compared.
     """
     (ya, ma), (yb, mb) = period_a, period_b
-    rows = star_rows(fact, location, event_class, calendar)
+    a_lo, a_hi = date_key_bounds_of_month(ya, ma)
+    b_lo, b_hi = date_key_bounds_of_month(yb, mb)
+    either = F.col("date_key").between(a_lo, a_hi) | F.col("date_key").between(b_lo, b_hi)
+    rows = star_rows(fact.where(either), location, event_class, calendar)
     in_a = (F.col("calendaryear") == ya) & (F.col("calendarmonth") == ma)
     in_b = (F.col("calendaryear") == yb) & (F.col("calendarmonth") == mb)
     t = tenths("goldstein_scale")
@@ -140,8 +145,8 @@ def approx_score_quantiles_by_continent(fact, location, calendar, accuracy: int
     ``percentile_approx`` returns actual scores with a rank error of at most ``n / accuracy``;
     its per-group sketch is merged across tasks, so a large continent never sits in one task.
     """
-    loc = broadcast_if_bounded(location.select("evntloc_key", "continent"))
-    cal = broadcast_if_bounded(calendar.select(F.col("datekey").alias("date_key")))
+    loc = location.select("evntloc_key", "continent")
+    cal = calendar.select(F.col("datekey").alias("date_key"))
     rows = fact.join(loc, ["evntloc_key"]).join(cal, ["date_key"])
     q = F.percentile_approx(F.col("goldstein_scale").cast("double"), [0.1, 0.5, 0.9], accuracy)
     agg = rows.groupBy("continent").agg(F.count(F.lit(1)).alias("row_count"), q.alias("_q"))
@@ -171,3 +176,67 @@ def top_covered_events(fact: DataFrame, k: int = 10) -> DataFrame:
     top = top_k_per_group(counts, "batch_date", "globaleventid", "fact_rows", k)
     return top.select("batch_date", F.col("rank").cast("int"), "globaleventid",
                       F.col("fact_rows").cast("long"))
+
+
+def _placed_and_dated(fact: DataFrame, location: DataFrame, calendar: DataFrame) -> DataFrame:
+    return fact.join(location, ["evntloc_key"]).join(
+        calendar.select(F.col("datekey").alias("date_key"), "date", "calendaryear", "calendarmonth"), ["date_key"])
+
+
+def stability_by_country_month(fact, location, calendar) -> DataFrame:
+    """Per month and country, the average score and row count.
+
+    Countries are told apart by code, so two codes with one name stay two rows.
+    """
+    keys = ["calendaryear", "calendarmonth", "cntrycd", "cntry"]
+    return _finish_mean(_placed_and_dated(fact, location, calendar).groupBy(*keys).agg(*_score_aggs()), *keys)
+
+
+def actor_type_stability(fact, actor_class, location, calendar, year: int, month: int) -> DataFrame:
+    """For one month, the average score and row count per type of actor and continent."""
+    lo, hi = date_key_bounds_of_month(year, month)
+    rows = (_placed_and_dated(fact.where(F.col("date_key").between(lo, hi)), location, calendar)
+            .join(actor_class.select("actor_key", "acttypdesc"), ["actor_key"]))
+    return _finish_mean(rows.groupBy("acttypdesc", "continent").agg(*_score_aggs()), "acttypdesc", "continent")
+
+
+def late_event_share(fact: DataFrame) -> DataFrame:
+    """Per batch date, the fact rows whose event happened before it: how much history a daily load rewrites."""
+    day = schemas.BATCH_DATE
+    late = F.col("date_key") < F.date_format(day, "yyyyMMdd").cast("int")
+    counts = fact.groupBy(day).agg(F.count(F.lit(1)).alias("fact_rows"), F.count_if(late).alias("late_rows"))
+    return counts.select("*", (F.col("late_rows") / F.col("fact_rows")).alias("late_share"))
+
+
+def sharpest_stability_drop_by_country(fact, location, calendar) -> DataFrame:
+    """For each country, the week (from Monday) whose average score fell most against the week before.
+
+    A week without fact rows has no average, so nothing is compared with it. Of equal drops the
+    earliest counts; a country whose average never fell is left out.
+    """
+    week = F.date_trunc("week", "date").cast("date").alias("week_start")
+    weekly = _finish_mean(_placed_and_dated(fact, location, calendar).groupBy("cntrycd", week).agg(*_score_aggs()),
+                          "cntrycd", "week_start")
+    by_week = Window.partitionBy("cntrycd").orderBy("week_start")  # one row a week
+    before = F.lag(F.struct("week_start", "avg_goldstein", "event_count")).over(by_week)
+    change = (F.col("avg_goldstein") - F.col("before.avg_goldstein")).cast("decimal(10,2)")
+    drops = (weekly.withColumn("before", before)
+             .where(F.col("before.week_start") == F.date_sub("week_start", 7))
+             .withColumn("change", change).where("change < 0"))
+    sharpest = drops.groupBy("cntrycd").agg(F.min(F.struct(
+        "change", "week_start", F.col("before.avg_goldstein").alias("avg_before"),
+        F.col("before.event_count").alias("rows_before"), F.col("avg_goldstein").alias("avg_after"),
+        F.col("event_count").alias("rows_after"))).alias("drop"))
+    return sharpest.select("cntrycd", *(f"drop.{c}" for c in [
+        "week_start", "avg_before", "rows_before", "avg_after", "rows_after", "change"]))
+
+
+def outlet_concentration(mentions: DataFrame, k: int = 10) -> DataFrame:
+    """Per batch date, the share of raw mention rows that the ``k`` busiest outlets of the day hold."""
+    day = schemas.BATCH_DATE
+    counts = (raw.readable_mentions(mentions).groupBy(day, lower_host("newsource").alias("outlet"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    total = counts.groupBy(day).agg(F.sum("n").alias("mention_rows"))
+    top = top_k_per_group(counts, day, "outlet", "n", k).groupBy(day).agg(F.sum("n").alias("top10_rows"))
+    return total.join(top, [day]).select(day, "mention_rows", "top10_rows",
+                                         (F.col("top10_rows") / F.col("mention_rows")).alias("top10_share"))

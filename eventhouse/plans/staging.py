@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse import schemas
 from eventhouse.operators import cleansing, joins
 from eventhouse.sources import raw
-from eventhouse.sources.files import MissingDayError, days
+from eventhouse.sources.files import MissingDayError, days, list_files, named_days
+from eventhouse.sources.lookups import scan_lookups
+from eventhouse.sources.tsv import scan_events_tsv, scan_mentions_tsv
 
 
 @dataclass
@@ -25,6 +27,7 @@ class RawInputs:
     mentions: DataFrame
     lookups: dict
     seed_dimensions: dict = field(default_factory=dict)
+    folders: tuple = ()   # of the export and mention files, when the rows come from files
 
     @classmethod
     def from_tables(cls, tables: raw.RawTables) -> "RawInputs":
@@ -32,6 +35,14 @@ class RawInputs:
                    {"location": tables.location_dim})
 
 
+    @classmethod
+    def from_files(cls, spark: SparkSession, exports_dir: str, mentions_dir: str, lookups_dir: str,
+                   seed_dimensions: dict | None = None) -> "RawInputs":
+        """Tab-separated export and mention files, and the four lookups as JSON lines."""
+        return cls(scan_events_tsv(spark, exports_dir), scan_mentions_tsv(spark, mentions_dir),
+                   scan_lookups(spark, lookups_dir), seed_dimensions or {}, (exports_dir, mentions_dir))
+
+
 def clean_event_rows(inputs: RawInputs, start=None, end=None) -> DataFrame:
     """Readable export rows of ``[start, end)`` after the actor fallbacks and country filter."""
     return cleansing.clean_events(raw.readable_exports(inputs.exports, start, end))
@@ -43,26 +54,45 @@ def mention_rows(inputs: RawInputs, start=None, end=None) -> DataFrame:
         "globaleventid", schemas.BATCH_DATE, "newsource", "evntname")
 
 
-def filled_rows(inputs: RawInputs, start=None, end=None,
-                hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> DataFrame:
+def filled_rows(inputs: RawInputs, start=None, end=None) -> DataFrame:
     """Same-day event and mention pairs, carried fields filled with ``UNKWN``."""
     events = clean_event_rows(inputs, start, end)
-    pairs = joins.join_event_mentions(events, mention_rows(inputs, start, end), hot_min_rows)
+    pairs = joins.join_event_mentions(events, mention_rows(inputs, start, end))
     return cleansing.fill_unknown(cleansing.carried_rows(pairs))
 
 
-def staging_rows(inputs: RawInputs, start=None, end=None,
-                 hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> DataFrame:
+def staging_rows(inputs: RawInputs, start=None, end=None) -> DataFrame:
     """The 28 staging columns plus ``batch_date`` for every batch date in ``[start, end)``."""
-    return joins.enrich_with_lookups(filled_rows(inputs, start, end, hot_min_rows), inputs.lookups)
+    return joins.enrich_with_lookups(filled_rows(inputs, start, end), inputs.lookups)
+
+
+def late_staging_rows(inputs: RawInputs, start, end) -> DataFrame:
+    """Staging rows of mentions whose event was exported on earlier days only.
+
+    They pair with the event's rows of the latest such day and count for the day of the mention.
+    """
+    event, day = "globaleventid", schemas.BATCH_DATE
+    exported = raw.readable_exports(inputs.exports, start, end).select(event, day).distinct()
+    mentions = mention_rows(inputs, start, end)
+    unmatched = mentions.select(event, day).distinct().join(exported, [event, day], "left_anti")
+    latest = (unmatched.withColumnRenamed(day, "_mentioned").join(exported, [event])
+              .where(F.col(day) < F.col("_mentioned")).groupBy(event, "_mentioned").agg(F.max(day).alias(day)))
+    events = (clean_event_rows(inputs, start, end).join(latest, [event, day])
+              .drop(day).withColumnRenamed("_mentioned", day))
+    pairs = joins.join_event_mentions(events, mentions)
+    return joins.enrich_with_lookups(cleansing.fill_unknown(cleansing.carried_rows(pairs)), inputs.lookups)
 
 
 def present_days(inputs: RawInputs, start, end) -> tuple[set, set]:
     """Batch dates of ``[start, end)`` that have readable export files and mention files.
 
-    Reads only the file-name column; the distinct is a partial aggregate, so the shuffle
-    carries at most one row per day and task.
+    Raw files are listed by name. Of tables only the file-name column is read; the distinct is a partial
+    aggregate, so the shuffle carries at most one row per day and task.
     """
+    if inputs.folders:
+        spark = inputs.exports.sparkSession
+        return tuple(named_days(list_files(spark, folder), suffix)
+                     for folder, suffix in zip(inputs.folders, (raw.EXPORT_SUFFIX, raw.MENTION_SUFFIX)))
     ex = raw.readable_exports(inputs.exports.select(schemas.SOURCE_FILE), start, end)
     me = raw.readable_mentions(inputs.mentions.select(schemas.SOURCE_FILE), start, end)
     both = (ex.select(F.lit("e").alias("kind"), schemas.BATCH_DATE)

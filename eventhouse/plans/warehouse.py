@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,8 +20,8 @@ from eventhouse.operators import dimensions as D
 from eventhouse.operators import joins
 from eventhouse.operators.facts import generate_calendar, typed_fact_projection
 from eventhouse.operators.quality import TableCheck, gate
-from eventhouse.plans.staging import RawInputs, check_days, staging_rows
-from eventhouse.sources.files import days, path_exists
+from eventhouse.plans.staging import RawInputs, check_days, late_staging_rows, staging_rows
+from eventhouse.sources.files import days, list_files, path_exists
 
 BD = T.StructField(schemas.BATCH_DATE, T.DateType())
 
@@ -47,6 +47,12 @@ for _d in model.FACT_KEY_ORDER:
 
 PARTITIONED = ("staging", "staged_fact", "fact")
 
+# The tables by the namespace under which SQL text names them.
+NAMESPACES = {
+    "staging": ["staging", *(f"staged_{d.role}" for d in model.FACT_KEY_ORDER), "staged_fact"],
+    "production": [*(f"{d.role}_dim" for d in model.FACT_KEY_ORDER), "calendar", "fact"],
+}
+
 # Default spans of the shipped data: two months of batch dates, a calendar to early June.
 DEFAULT_START = dt.date(2025, 1, 1)
 DEFAULT_END = dt.date(2025, 3, 1)
@@ -94,22 +100,43 @@ class Warehouse:
         """Replace only the batch-date partitions present in ``df``.
 
         Rows are rebalanced on the partition column first, so each date is written by a
-        few right-sized tasks instead of every task writing a sliver of every date.
+        few right-sized tasks instead of every task writing a sliver of every date. Fact files are
+        sorted by event date, so that reports on a month skip most of their row groups.
         """
-        (df.hint("rebalance", schemas.BATCH_DATE).write.mode("overwrite")
+        order = [c for c in (schemas.BATCH_DATE, "date_key") if c in df.columns]
+        (df.hint("rebalance", schemas.BATCH_DATE).sortWithinPartitions(*order).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(schemas.BATCH_DATE).parquet(self.path(name)))
 
+    def date_files(self, name: str, day) -> set[str]:
+        folder = f"{self.path(name)}/{schemas.BATCH_DATE}={day}"
+        return set(list_files(self.spark, folder)) if path_exists(self.spark, folder) else set()
+
     def replace_dates(self, name: str, df: DataFrame, batch_dates) -> None:
         """Make ``df`` all there is of ``batch_dates``, also where it has no rows for a date."""
-        files = lambda: set(self.read_dates(name, batch_dates).inputFiles()) if self.exists(name) else set()
-        before = files()
+        before = {day: self.date_files(name, day) for day in batch_dates}
         self.overwrite_partitions(name, df)
-        # A date that keeps its files got no rows; a static overwrite leaves its folder without any.
-        for day in sorted({f.split(f"{schemas.BATCH_DATE}=")[1][:10] for f in before & files()}):
-            empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(schemas.BATCH_DATE)
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                f"{self.path(name)}/{schemas.BATCH_DATE}={day}")
+        for day, files in before.items():
+            if files & self.date_files(name, day):
+                # The date got no rows and kept its files; a static overwrite leaves its folder without any.
+                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(schemas.BATCH_DATE)
+                empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                    f"{self.path(name)}/{schemas.BATCH_DATE}={day}")
+
+    def name_tables(self) -> None:
+        """Let SQL text reach the tables as ``staging.X`` and ``production.X``, also those still empty.
+
+        The names stay in the session's catalog; with a shared metastore, later sessions have them too. Names
+        of an earlier warehouse then mean this one, whose files stay as they are.
+        """
+        for namespace, names in NAMESPACES.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/_{namespace}'")
+            for name in names:
+                columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
+                parts = f"PARTITIONED BY ({schemas.BATCH_DATE})" if name in PARTITIONED else ""
+                self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+                self.spark.sql(f"CREATE TABLE {namespace}.{name} ({columns}) USING parquet {parts} "
+                               f"LOCATION '{self.path(name)}'")
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -118,39 +145,44 @@ class Warehouse:
         return {d.role: self.read(f"{d.role}_dim") for d in model.FACT_KEY_ORDER}
 
 
-def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False,
-                 hot_min_rows: int = joins.HOT_KEY_MIN_ROWS, checked_days: list | None = None) -> list:
+def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False, checked_days: list | None = None) -> list:
     """Write staging partitions for every batch date of ``[start, end)``; return the dates.
 
     A day without export or mention files fails the run before anything is written,
     unless ``skip_missing`` is set. ``checked_days`` passes days already checked.
     """
     loaded = checked_days if checked_days is not None else check_days(inputs, start, end, skip_missing)
-    rows = staging_rows(inputs, start, end, hot_min_rows)
+    rows = staging_rows(inputs, start, end)
     if skip_missing:
         rows = rows.where(F.col(schemas.BATCH_DATE).isin(loaded))
     wh.replace_dates("staging", rows, loaded)
     return loaded
 
 
-def staged_table_checks(wh: Warehouse) -> list[TableCheck]:
+def staged_table_checks(wh: Warehouse, batch_dates=None) -> list[TableCheck]:
+    """Checks of the staged tables; of the staged fact, only ``batch_dates`` if given."""
     checks = [TableCheck(f"staged_{d.role}", wh.read(f"staged_{d.role}"), (d.code,))
               for d in model.FACT_KEY_ORDER]
-    return checks + [TableCheck("staged_fact", wh.read("staged_fact"), ("globaleventid",))]
+    fact = wh.read("staged_fact") if batch_dates is None else wh.read_dates("staged_fact", batch_dates)
+    return checks + [TableCheck("staged_fact", fact, ("globaleventid",))]
 
 
 def load_staging_star(wh: Warehouse, batch_dates) -> None:
     """Gate staging, derive the four staged dimensions and the typed staged fact, gate them.
 
-    Works on the staging partitions of ``batch_dates``; earlier contents of the staged
-    tables are replaced, so a rerun changes nothing.
+    Works on the staging partitions of ``batch_dates``. The staged dimensions then hold their members;
+    the staged fact keeps its rows of other dates.
     """
     staging = wh.read_dates("staging", batch_dates)
     gate([TableCheck("staging", staging, ("relcd", "cntrycd", "actcd", "evntcd"))])
+    # All lookup columns together are few distinct rows, so staging is read once for the four dimensions.
+    lookup_columns = [column for dim in model.FACT_KEY_ORDER for column in dim.fields]
+    combinations = staging.select(*lookup_columns).distinct().persist()
     for dim in model.FACT_KEY_ORDER:
-        wh.replace(f"staged_{dim.role}", D.distinct_dimension_members(staging, dim))
-    wh.replace("staged_fact", typed_fact_projection(staging))
-    gate(staged_table_checks(wh))
+        wh.replace(f"staged_{dim.role}", D.distinct_dimension_members(combinations, dim))
+    combinations.unpersist()
+    wh.replace_dates("staged_fact", typed_fact_projection(staging), batch_dates)
+    gate(staged_table_checks(wh, batch_dates))
 
 
 def production_table_checks(wh: Warehouse) -> list[TableCheck]:
@@ -159,28 +191,27 @@ def production_table_checks(wh: Warehouse) -> list[TableCheck]:
     return checks + [TableCheck("calendar", wh.read("calendar"), ("datekey",))]
 
 
-def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame]) -> dict[str, int]:
-    """Insert-only load of the four dimensions from the staged ones; returns members added.
+def seeded_dimension(wh: Warehouse, dim: model.Dimension, seeds: dict[str, DataFrame]) -> DataFrame:
+    """The dimension as it stands; one that doesn't exist yet starts from its seed, or empty."""
+    name = f"{dim.role}_dim"
+    if not wh.seeded(name):
+        seed = seeds.get(dim.role)
+        if seed is None:
+            seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
+    return wh.read(name)
 
-    A dimension that does not exist yet starts from its seed (or empty).
-    """
-    added_counts = {}
+
+def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame], staged: dict[str, DataFrame] | None = None) -> None:
+    """Insert-only load of the four dimensions from the staged ones, or from ``staged`` by role."""
     for dim in model.FACT_KEY_ORDER:
-        name = f"{dim.role}_dim"
-        if not wh.seeded(name):
-            seed = seeds.get(dim.role)
-            if seed is None:
-                seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
-            wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
-        existing = wh.read(name)
-        new = D.anti_join_new_members(wh.read(f"staged_{dim.role}"), existing, dim).select(*dim.fields)
-        count = new.limit(joins.BROADCAST_MAX_ROWS + 1).count()
-        added_counts[dim.role] = count
-        if count:
+        existing = seeded_dimension(wh, dim, seeds)
+        members = staged[dim.role] if staged else wh.read(f"staged_{dim.role}")
+        new = D.anti_join_new_members(members, existing, dim)
+        if not new.isEmpty():
             # One write job: the keyed rows are computed from the files listed before it
             # started, so the new files it commits are never read back into the same load.
-            wh.append(name, D.assign_surrogate_keys(new, existing, dim, known_count=count))
-    return added_counts
+            wh.append(f"{dim.role}_dim", D.assign_surrogate_keys(new, existing, dim))
 
 
 def load_calendar_if_empty(wh: Warehouse, start, end) -> bool:
@@ -191,46 +222,41 @@ def load_calendar_if_empty(wh: Warehouse, start, end) -> bool:
     return True
 
 
-def production_fact(wh: Warehouse) -> DataFrame:
-    """The staged fact keyed by the dimensions as written, dropping dates outside the calendar."""
-    keyed = joins.resolve_surrogate_keys(wh.read("staged_fact"), wh.dimensions())
+def keyed_fact(wh: Warehouse, staged_fact: DataFrame) -> DataFrame:
+    """Staged fact rows keyed by the dimensions as written, dropping dates outside the calendar."""
+    keyed = joins.resolve_surrogate_keys(staged_fact, wh.dimensions())
     return joins.resolve_date_key(keyed, wh.read("calendar"))
 
 
-def load_production_star(wh: Warehouse, seeds: dict[str, DataFrame],
-                         calendar_start=CALENDAR_START, calendar_end=CALENDAR_END, batch_dates=()) -> None:
-    """Extend dimensions, fill the calendar, gate them, then overwrite the loaded fact partitions.
-
-    Of ``batch_dates``, those left without rows lose their old fact rows.
-    """
+def load_production_star(wh: Warehouse, seeds: dict[str, DataFrame], batch_dates,
+                         calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> None:
+    """Extend dimensions, fill the calendar, gate them, then replace the fact rows of ``batch_dates``."""
     extend_dimensions(wh, seeds)
     load_calendar_if_empty(wh, calendar_start, calendar_end)
     gate(production_table_checks(wh))
-    wh.replace_dates("fact", production_fact(wh), batch_dates)
+    wh.replace_dates("fact", keyed_fact(wh, wh.read_dates("staged_fact", batch_dates)), batch_dates)
 
 
 def load_warehouse_date_range(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                               calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
                               skip_missing: bool = False,
-                              hot_min_rows: int = joins.HOT_KEY_MIN_ROWS,
                               checked_days: list | None = None) -> list:
     """Raw files to staging, the staged star and the production star, each behind its gates.
 
     If a gate fails the run stops and the fact keeps its previous contents. Running the
     same range again changes no table.
     """
-    loaded = load_staging(inputs, wh, start, end, skip_missing, hot_min_rows, checked_days)
+    loaded = load_staging(inputs, wh, start, end, skip_missing, checked_days)
     if not loaded:
         return loaded
     load_staging_star(wh, loaded)
-    load_production_star(wh, inputs.seed_dimensions, calendar_start, calendar_end, loaded)
+    load_production_star(wh, inputs.seed_dimensions, loaded, calendar_start, calendar_end)
     return loaded
 
 
 def replay_daily_loads(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                        calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                       skip_missing: bool = False,
-                       hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+                       skip_missing: bool = False) -> list:
     """The daily schedule: one full load per batch date, in date order.
 
     Dimensions grow day by day, so a member's key follows the day its code first
@@ -240,14 +266,13 @@ def replay_daily_loads(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, en
     present = set(check_days(inputs, start, end, skip_missing))
     for day in days(start, end):
         done += load_warehouse_date_range(inputs, wh, day, day + dt.timedelta(days=1),
-                                          calendar_start, calendar_end, skip_missing, hot_min_rows,
+                                          calendar_start, calendar_end, skip_missing,
                                           checked_days=[day] if day in present else [])
     return done
 
 
 def reload_batch_date(inputs: RawInputs, wh: Warehouse, day,
-                      calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                      hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+                      calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> list:
     """Reprocess one batch date after a corrected delivery.
 
     Only that date's staging and fact partitions are replaced; dimensions stay
@@ -255,7 +280,21 @@ def reload_batch_date(inputs: RawInputs, wh: Warehouse, day,
     """
     first = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     return load_warehouse_date_range(inputs, wh, first, first + dt.timedelta(days=1),
-                                     calendar_start, calendar_end, False, hot_min_rows)
+                                     calendar_start, calendar_end, False)
+
+
+def load_late_mentions(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END) -> None:
+    """Add the mentions filed on a later day than their event to the facts of ``[start, end)``.
+
+    The daily load pairs events with mentions of the same day only. The fact rows of the range are written anew
+    from the staged fact and the late rows, so running this again adds nothing.
+    """
+    staging = late_staging_rows(inputs, start, end)
+    extend_dimensions(wh, inputs.seed_dimensions,
+                      {d.role: D.distinct_dimension_members(staging, d) for d in model.FACT_KEY_ORDER})
+    loaded = days(start, end)
+    rows = wh.read_dates("staged_fact", loaded).unionByName(typed_fact_projection(staging))
+    wh.replace_dates("fact", keyed_fact(wh, rows), loaded)
 
 
 def first_day_members(staging: DataFrame, seed: DataFrame, dim: model.Dimension) -> DataFrame:
@@ -276,8 +315,7 @@ def first_day_members(staging: DataFrame, seed: DataFrame, dim: model.Dimension)
 
 def replay_daily_loads_in_one_pass(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                                    calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                                   skip_missing: bool = False,
-                                   hot_min_rows: int = joins.HOT_KEY_MIN_ROWS) -> list:
+                                   skip_missing: bool = False) -> list:
     """The tables :func:`replay_daily_loads` leaves, computed set-wise in a few jobs.
 
     Staging is per-day by construction, so all days are staged in one job. Each code's
@@ -287,33 +325,18 @@ def replay_daily_loads_in_one_pass(inputs: RawInputs, wh: Warehouse, start=DEFAU
     every day's fact rows with the final dimensions gives the fact the daily loads write;
     each day's fact partition is written once.
     """
-    loaded = load_staging(inputs, wh, start, end, skip_missing, hot_min_rows)
+    loaded = load_staging(inputs, wh, start, end, skip_missing)
     if not loaded:
         return loaded
+    load_staging_star(wh, loaded)
     staging = wh.read_dates("staging", loaded)
-    gate([TableCheck("staging", staging, ("relcd", "cntrycd", "actcd", "evntcd"))])
-    for dim in model.FACT_KEY_ORDER:
-        wh.replace(f"staged_{dim.role}", D.distinct_dimension_members(staging, dim))
-    wh.replace("staged_fact", typed_fact_projection(staging))
-    gate(staged_table_checks(wh))
     for dim in model.FACT_KEY_ORDER:
-        name = f"{dim.role}_dim"
-        if not wh.seeded(name):
-            seed = inputs.seed_dimensions.get(dim.role)
-            if seed is None:
-                seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
-            wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
-        existing = wh.read(name)
+        existing = seeded_dimension(wh, dim, inputs.seed_dimensions)
         added = first_day_members(staging, existing, dim)
-        count = added.limit(joins.BROADCAST_MAX_ROWS + 1).count()
-        if count:
-            order = [schemas.BATCH_DATE, *dim.order]
-            first = D.max_key(existing, dim.key) + 1
-            keyed = D.dense_keys(added, order, first, dim.key) if count > joins.BROADCAST_MAX_ROWS else \
-                added.withColumn(dim.key, (F.lit(first) - 1 + F.row_number().over(
-                    Window.orderBy(*(F.col(c).asc() for c in order)))).cast("long"))
-            wh.append(name, keyed.select(*dim.columns))
+        if not added.isEmpty():
+            keyed = D.number_rows(added, [schemas.BATCH_DATE, *dim.order], existing, dim.key)
+            wh.append(f"{dim.role}_dim", keyed.select(*dim.columns))
     load_calendar_if_empty(wh, calendar_start, calendar_end)
     gate(production_table_checks(wh))
-    wh.overwrite_partitions("fact", production_fact(wh))
+    wh.replace_dates("fact", keyed_fact(wh, wh.read_dates("staged_fact", loaded)), loaded)
     return loaded

@@ -19,8 +19,12 @@ SQL_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a heavily covered event also where the rows are shuffled again afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Named tables find the batch dates in their folders, without registering each one.
+    "spark.sql.hive.manageFilesourcePartitions": "false",
 }
 
 
@@ -54,9 +58,3 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared folder, for one run's outputs."""
     app = spark.sparkContext.applicationId
     return f"{checkpoint_root(spark)}/eventhouse/{app}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def app_folder(spark: SparkSession, name: str) -> str:
-    """A folder that is stable for the lifetime of this application."""
-    app = spark.sparkContext.applicationId
-    return f"{checkpoint_root(spark)}/eventhouse/{app}/{name}"

@@ -8,6 +8,7 @@ the same code works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob (``?`` is one character, case-sensitive on names)."""
-    fs, hpath = _fs_and_path(spark, pattern)
-    found = fs.globStatus(hpath)
-    return [] if found is None else sorted(str(s.getPath().toString()) for s in found)
-
-
 def list_files(spark: SparkSession, folder: str) -> list[str]:
     """Files directly inside ``folder``."""
     fs, hpath = _fs_and_path(spark, folder)
@@ -63,6 +57,19 @@ def day_glob(folder: str, day: dt.date, suffix: str) -> str:
     return f"{folder.rstrip('/')}/{day.strftime('%Y%m%d')}??????{suffix}"
 
 
+def named_days(paths: list[str], suffix: str, rest: str = "[0-9]{6}") -> set[dt.date]:
+    """The batch dates of files named by a date, then ``rest`` (a pattern), then the suffix."""
+    found = set()
+    for path in paths:
+        match = re.fullmatch(f"([0-9]{{8}}){rest}{re.escape(suffix)}", path.rsplit("/", 1)[-1])
+        if match:
+            try:
+                found.add(dt.datetime.strptime(match[1], "%Y%m%d").date())
+            except ValueError:
+                pass  # no calendar date, so none of the days to load
+    return found
+
+
 class MissingDayError(FileNotFoundError):
     """A requested batch date has no matching file."""
 
@@ -73,13 +80,10 @@ def day_globs(spark: SparkSession, folder: str, start, end, suffix: str,
 
     A day without a file fails unless ``skip_missing`` is set, in which case it is left out.
     """
-    globs, missing = [], []
-    for day in days(start, end):
-        g = day_glob(folder, day, suffix)
-        if glob_paths(spark, g):
-            globs.append(g)
-        else:
-            missing.append(day)
+    present = named_days(list_files(spark, folder), suffix, rest=".{6}")
+    wanted = days(start, end)
+    missing = [day for day in wanted if day not in present]
+    globs = [day_glob(folder, day, suffix) for day in wanted if day in present]
     if missing and not skip_missing:
         raise MissingDayError(f"no {suffix} file for: " + ", ".join(d.isoformat() for d in missing))
     return globs

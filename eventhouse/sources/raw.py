@@ -19,12 +19,6 @@ from eventhouse import schemas
 EXPORT_SUFFIX = ".export.csv"
 MENTION_SUFFIX = ".mentions.csv"
 
-# Every table a warehouse load reads, by name.
-RAW_TABLES = (
-    "event_exports", "event_mentions", "event_codes", "actor_codes",
-    "country_codes", "religion_codes", "location_dim",
-)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the input tables stored as ``<folder>/<name>.parquet``."""

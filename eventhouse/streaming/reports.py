@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from eventhouse import schemas
 from eventhouse.functions.scalars import lower_host, rounded_mean, tenths
-from eventhouse.operators.joins import broadcast_if_bounded
 from eventhouse.sources import raw
 from eventhouse.streaming.staging import RAW_MENTION_SCHEMA, raw_stream
 
@@ -104,8 +103,8 @@ def run_stability_by_continent(spark: SparkSession, fact_dir: str, location: Dat
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     fact = reader.parquet(fact_dir)
-    loc = broadcast_if_bounded(location.select("evntloc_key", "continent"))
-    cal = broadcast_if_bounded(calendar.select(F.col("datekey").alias("date_key"), "calendaryear", "calendarmonth"))
+    loc = location.select("evntloc_key", "continent")
+    cal = calendar.select(F.col("datekey").alias("date_key"), "calendaryear", "calendarmonth")
     sums = (fact.join(loc, ["evntloc_key"]).join(cal, ["date_key"])
             .groupBy("calendaryear", "calendarmonth", "continent")
             .agg(F.sum(tenths("goldstein_scale")).alias("tenths"), F.count(F.lit(1)).alias("event_count")))

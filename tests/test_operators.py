@@ -27,27 +27,28 @@ def test_rename_stops_at_shorter_list(spark):
     assert cleansing.rename_columns(df, ["a", "b", "c"], ["x", "y"]).columns == ["x", "y", "c"]
 
 
-def _plain_join(many, one, keys):
-    return many.join(one, keys)
-
-
-@pytest.mark.parametrize("threshold", [1, 3, 1000])
-def test_hot_key_split_equals_plain_join(spark, threshold):
-    # One hot key with many rows, repeated rows on both sides, null keys that never match.
-    many = [("hot", "d1", i % 5) for i in range(50)] + [("cold", "d1", 1), ("cold", "d1", 1), (None, "d1", 2),
-                                                         ("hot", "d2", 9), ("none", "d1", 3)]
-    one = [("hot", "d1", "x"), ("cold", "d1", "y"), ("cold", "d1", "y"), (None, "d1", "z"), ("hot", "d2", "w")]
-    m = spark.createDataFrame(many, "k string, d string, v int")
-    o = spark.createDataFrame(one, "k string, d string, w string")
-    got = joins.split_hot_join(m, o, ["k", "d"], threshold).collect()
-    want = _plain_join(m, o, ["k", "d"]).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
-
-
-def test_broadcast_only_when_bounded(spark):
-    small = spark.range(10)
-    assert "broadcast" in str(joins.broadcast_if_bounded(small, 10)._jdf.queryExecution().logical()).lower()
-    assert joins.broadcast_if_bounded(small, 9) is small
+def test_mentions_of_one_event_are_split_over_tasks(spark):
+    # Half of all mentions name one event, rows repeat on both sides, and null ids never match.
+    events = spark.createDataFrame([("hot", "d1", "x"), ("hot", "d1", "x"), (None, "d1", "z"), ("hot", "d2", "w")]
+                                   + [(f"e{i}", "d1", "y") for i in range(2000)],
+                                   "globaleventid string, batch_date string, code string")
+    hot = spark.range(0, 20000, 1, 8).select(F.lit("hot").alias("globaleventid"), F.lit("d1").alias("batch_date"),
+                                            F.sha2(F.col("id").cast("string"), 256).alias("url"))
+    rest = spark.range(20000).select(F.concat(F.lit("e"), F.col("id") % 4000), F.lit("d1"), F.lit(None).cast("string"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        pairs = joins.join_event_mentions(events, hot.union(rest)).groupBy("code").agg(F.count("*").alias("n"), F.max("url"))
+        assert {r.code: r.n for r in pairs.collect()} == {"x": 40000, "y": 10000}
+        assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
 
 
 def test_lookups_drop_unknown_and_multiply_repeated_codes(spark):

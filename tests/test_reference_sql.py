@@ -41,6 +41,13 @@ PAIRS = {
     "duplicate_mention_rows": R.DUPLICATE_MENTION_ROWS_SQL,
     "unmatched_code_report": R.UNMATCHED_CODE_REPORT_SQL,
     "load_reconciliation": R.LOAD_RECONCILIATION_SQL,
+    "stability_by_country_month": R.STABILITY_BY_COUNTRY_MONTH_SQL,
+    "actor_type_stability": R.ACTOR_TYPE_STABILITY_SQL,
+    "late_event_share": R.LATE_EVENT_SHARE_SQL,
+    "sharpest_stability_drop_by_country": R.SHARPEST_STABILITY_DROP_BY_COUNTRY_SQL,
+    "outlet_concentration": R.OUTLET_CONCENTRATION_SQL,
+    "query_warehouse_by_name": R.EVENTS_BY_RELIGION_AND_CLASS_SQL,
+    "reset_and_reload_warehouse": R.FRESH_FACT_SQL,
 }
 
 

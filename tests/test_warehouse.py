@@ -1,16 +1,19 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventhouse import schemas
+from eventhouse.operators import quality
 from eventhouse.operators.quality import DataQualityError
 from eventhouse.plans import reports
 from eventhouse.plans import warehouse as W
 from eventhouse.plans.staging import RawInputs
 from eventhouse.session import new_folder
 from eventhouse.sources.files import MissingDayError
+from eventhouse.sources.lookups import LOOKUP_FILES
 from eventhouse.sources.raw import RawTables
 
 DAY1 = "20190101000000"
@@ -127,10 +130,79 @@ def test_missing_day_fails_unless_skipped(spark):
     assert wh.read("fact").count() == 5
 
 
-def test_hot_key_path_gives_the_same_staging(spark, golden):
-    other = W.Warehouse(spark, new_folder(spark, "hot"))
-    load(spark, other, inputs(spark), hot_min_rows=2)
-    assert snapshot(other)["staging"] == snapshot(golden)["staging"]
+def test_reload_leaves_staged_rows_of_other_days(spark):
+    wh = W.Warehouse(spark, new_folder(spark, "staged"))
+    second = event("9", "20190102", ("PARIS", "FRA", "GOV", None), NONE4, "010", "5.0", "1", file=DAY2)
+    both = inputs(spark, [*EVENTS, second], [*MENTIONS, ("9", "a", "u", DAY2)])
+    load(spark, wh, both, end="2019-01-03")
+    before = sorted(map(str, wh.read("staged_fact").collect()))
+    load(spark, wh, both, "2019-01-02", "2019-01-03")
+    assert sorted(map(str, wh.read("staged_fact").collect())) == before
+
+
+def test_late_mentions_are_added_once(spark):
+    wh = W.Warehouse(spark, new_folder(spark, "late"))
+    # Event 4 is exported again with another score; a mention of the day after finds the later row.
+    again = event("4", "20190101", (None, "DEU", None, None), NONE4, "010", "4.4", "1", file=DAY2)
+    late = inputs(spark, [*EVENTS, again], [*MENTIONS, ("4", "d", "u4", DAY2), ("4", "d", "u5", DAY3)])
+    load(spark, wh, late, end="2019-01-04", skip_missing=True)
+    before = [str(r) for r in wh.read("fact").collect()]
+    for _ in range(2):
+        W.load_late_mentions(late, wh, dt.date(2019, 1, 1), dt.date(2019, 1, 4))
+        after = wh.read("fact").collect()
+        added = [r for r in after if str(r) not in before]
+        assert len(after) == len(before) + 2
+        assert sorted((r.globaleventid, str(r.batch_date), str(r.goldstein_scale)) for r in added) == [
+            (4, "2019-01-03", "4.4"), (5, "2019-01-02", "5.0")]
+
+
+def test_tables_by_name_and_checks_as_sql(spark, golden):
+    empty = W.Warehouse(spark, new_folder(spark, "empty"))
+    empty.name_tables()
+    assert spark.table("production.fact").schema.names == W.TABLE_SCHEMAS["fact"].names
+    assert spark.sql("SELECT * FROM staging.staged_location").count() == 0
+    golden.name_tables()
+    other = spark.newSession()
+    assert other.sql("SELECT count(*) FROM production.fact WHERE batch_date = '2019-01-01'").first()[0] == 5
+    checks = [quality.sql_check(spark, name, sql, expected) for name, sql, expected in [
+        ("facts", "SELECT count(*) FROM production.fact", 5), ("days", "SELECT count(*) FROM production.calendar", 1),
+        ("places", "SELECT count(*) FROM production.location_dim", 0)]]
+    with pytest.raises(DataQualityError, match="failed checks: days, places"):
+        quality.enforce(quality.value_report(checks), "check_name")
+
+
+def test_load_from_raw_files(spark, golden):
+    raw_inputs, root = inputs(spark), new_folder(spark, "raw").removeprefix("file:")
+    for kind, rows in (("exports", raw_inputs.exports), ("mentions", raw_inputs.mentions)):
+        os.makedirs(f"{root}/{kind}")
+        for row in rows.collect():
+            with open(f"{root}/{kind}/{row.source_file}", "a") as file:
+                file.write("\t".join(v or "" for v in row[:-1]) + "\n")
+    for role, rows in raw_inputs.lookups.items():
+        rows.write.json(f"{root}/lookups/{LOOKUP_FILES[role]}")
+    files = RawInputs.from_files(spark, f"{root}/exports", f"{root}/mentions", f"{root}/lookups")
+    wh = W.Warehouse(spark, new_folder(spark, "from-files"))
+    load(spark, wh, files)
+    assert snapshot(wh) == snapshot(golden)
+    with pytest.raises(MissingDayError, match="2019-01-02"):
+        load(spark, wh, files, end="2019-01-03")
+
+
+def test_weekly_drop_outlet_share_and_late_events(spark):
+    calendar = spark.createDataFrame([(20250100 + d, dt.date(2025, 1, d), 2025, 1) for d in range(1, 32)],
+                                     "datekey int, date date, calendaryear int, calendarmonth int")
+    places = spark.createDataFrame([(1, "FRA"), (2, "DEU")], "evntloc_key long, cntrycd string")
+    # France falls by 2 in the weeks of the 13th and of the 20th; Germany's weeks are not adjacent.
+    rows = [(1, 6, "5.0"), (1, 12, "3.0"), (1, 13, "2.0"), (1, 20, "0.0"), (2, 6, "5.0"), (2, 20, "1.0")]
+    fact = spark.createDataFrame([(k, 20250100 + d, Decimal(s), dt.date(2025, 1, 13)) for k, d, s in rows],
+                                 "evntloc_key long, date_key int, goldstein_scale decimal(3,1), batch_date date")
+    drops = reports.sharpest_stability_drop_by_country(fact, places, calendar).collect()
+    assert [tuple(r) for r in drops] == [("FRA", dt.date(2025, 1, 13), Decimal("4.00"), 2, Decimal("2.00"), 1,
+                                          Decimal("-2.00"))]
+    assert [tuple(r)[1:] for r in reports.late_event_share(fact).collect()] == [(6, 3, 0.5)]
+    named = [(o, f"{DAY1}.mentions.csv") for o in ["A.example", "a.example", "b.example", "c.example"]]
+    mentions = spark.createDataFrame(named, "newsource string, source_file string")
+    assert tuple(reports.outlet_concentration(mentions, 1).first())[1:] == (4, 2, 0.5)
 
 
 def test_backfill_equals_union_of_days_and_replay_equals_one_pass(spark, small_dir):
