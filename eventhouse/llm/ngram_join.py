@@ -78,15 +78,27 @@ def _memberships(docs: DataFrame) -> DataFrame:
     return map_batches(docs, "doc_id long, set_id long, n long", work)
 
 
+def _ends(tokens: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The rows that hold the smallest or largest id of their token, in their order."""
+    order = np.lexsort((ids, tokens))
+    change = np.concatenate(([True], np.diff(tokens[order]) != 0, [True]))
+    return np.sort(order[change[:-1] | change[1:]])
+
+
 def _samples(docs: DataFrame) -> DataFrame:
-    """token and set_id for each of the smallest hashes of each set."""
+    """token and set_id for each of the smallest hashes of each set.
+
+    A token that many sets of a batch have comes with two of them, which shows as well that it is shared.
+    """
     def work(batch):
         for at in range(0, len(batch), 500):
             sets = list(shingle_sets(batch.column(1).slice(at, 500)))
             parts = [s[: _sample_size(len(s))] for s in sets if len(s)]
             if parts:
-                ids = np.repeat(np.array([_set_id(s) for s in sets if len(s)]), [len(p) for p in parts])
-                yield [np.concatenate(parts).view(np.int64), ids.view(np.int64)]
+                ids = np.repeat(np.array([_set_id(s) for s in sets if len(s)]), [len(p) for p in parts]).view(np.int64)
+                tokens = np.concatenate(parts).view(np.int64)
+                kept = _ends(tokens, ids)
+                yield [tokens[kept], ids[kept]]
 
     return map_batches(docs, "token long, set_id long", work)
 
@@ -106,11 +118,14 @@ def _full_sets(docs: DataFrame) -> DataFrame:
 
 def ordered_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
     """set_id, n and the shared tokens, common ones first, of the classes that can have a partner."""
-    alone = (_samples(docs).groupBy("token").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
+    # Most tokens occur once, so they are dealt out as they are: grouping them first would only spill.
+    alone = (_samples(docs).repartition("token").groupBy("token").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
              .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
     classes = members.where("n > 0").groupBy("set_id", "n").agg(F.min("doc_id").alias("doc_id"))
-    open_classes = (classes.join(alone, "set_id", "left")
-                    .where(f"{_SAMPLE} - coalesce(alone, 0) >= {_SAMPLE_SHARED}").select("doc_id").distinct())
+    # Written, so that Spark knows its size and need not shuffle the texts while it is small.
+    open_classes = written(classes.join(alone, "set_id", "left")
+                           .where(f"{_SAMPLE} - coalesce(alone, 0) >= {_SAMPLE_SHARED}").select("doc_id").distinct(),
+                           "open-classes")
     # A repeated row only raises its shingles' counts, and with them their place in the order.
     texts = docs.join(open_classes, docs["doc_id"].eqNullSafe(open_classes["doc_id"]), "left_semi")
     tokens = written(_full_sets(texts), "shingles")
@@ -167,8 +182,8 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     The candidates of one a are spread over as many groups as their shingles fill trees.
     """
     sized = pairs.join(sets, pairs["b"] == sets["set_id"]).select("a", "b", "n", "tokens")
-    trees = (pairs.join(sets.select("set_id", F.size("tokens").alias("size")), F.col("b") == F.col("set_id"))
-             .groupBy("a").agg(F.expr(f"cast(sum(size) div {TREE_SHINGLES} + 1 as int)").alias("trees")))
+    trees = written(pairs.join(sets.select("set_id", F.size("tokens").alias("size")), F.col("b") == F.col("set_id"))
+                    .groupBy("a").agg(F.expr(f"cast(sum(size) div {TREE_SHINGLES} + 1 as int)").alias("trees")), "trees")
     others = sized.join(trees, "a").select("a", F.expr("pmod(hash(b), trees)").alias("tree"), "b", "n", "tokens")
     owners = (trees.join(sets, trees["a"] == sets["set_id"])
               .select("a", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"),
