@@ -1,10 +1,10 @@
 """Running reports kept up to date while files stream in.
 
-Aggregation state lives in the stream's checkpoint (Spark's state store), so a stop and
-restart continues from the last committed batch without losing or double-counting rows.
-Each micro-batch emits only the groups it changed (update mode); they are written to a
-folder of their own per batch id, so a batch replayed after a failure overwrites its own
-output. The current report is, per group, the row of the latest batch that changed it.
+The stability report keeps its few sums in the stream's checkpoint (Spark's state store), and each
+micro-batch writes the groups it changed to a folder of its own; the current report is, per group, the
+row of the latest batch that changed it. The outlet report stores the rows that arrived by day and
+counts touched days anew. Either way a stop and restart continues from the last committed batch, and
+a batch replayed after a failure overwrites its own output.
 """
 
 from __future__ import annotations
@@ -48,9 +48,16 @@ def latest_per_group(spark: SparkSession, folder: str, keys: list[str], schema:
 
 # ---- mention counts per outlet ----------------------------------------------------------
 
-COUNT_SCHEMA = T.StructType([T.StructField(schemas.BATCH_DATE, T.DateType()),
-                             T.StructField("outlet", T.StringType()),
-                             T.StructField("n", T.LongType())])
+OUTLET_SCHEMA = T.StructType([T.StructField(schemas.BATCH_DATE, T.DateType()),
+                              T.StructField("outlet", T.StringType()),
+                              T.StructField("mention_rows", T.LongType()),
+                              T.StructField("articles", T.LongType())])
+
+ARTICLE_SCHEMA = T.StructType([T.StructField("outlet", T.StringType()),
+                               T.StructField("evntname", T.StringType()),
+                               T.StructField("n", T.LongType()),
+                               T.StructField(schemas.BATCH_DATE, T.DateType()),
+                               T.StructField(EPOCH, T.LongType())])
 
 
 def outlet_rows(mentions: DataFrame) -> DataFrame:
@@ -59,28 +66,46 @@ def outlet_rows(mentions: DataFrame) -> DataFrame:
         schemas.BATCH_DATE, lower_host("newsource").alias("outlet"), "evntname")
 
 
+def _replace_partitions(rows: DataFrame, folder: str, keys: list[str]) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(folder)
+
+
+def recount_touched_days(folder: str):
+    """Stores a micro-batch's rows per article, then counts anew the days that it touched.
+
+    Both writes replace their own partitions, so a replayed micro-batch changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day = schemas.BATCH_DATE
+        rows = batch.groupBy(day, "outlet", "evntname").agg(F.count(F.lit(1)).alias("n"))
+        _replace_partitions(rows.withColumn(EPOCH, F.lit(batch_id)), f"{folder}/articles", [day, EPOCH])
+        stored = batch.sparkSession.read.schema(ARTICLE_SCHEMA).parquet(f"{folder}/articles")
+        touched = [r[0] for r in stored.where(F.col(EPOCH) == batch_id).select(day).distinct().collect()]
+        articles = (stored.where(F.col(day).isin(touched))
+                    .groupBy(day, "outlet", "evntname").agg(F.sum("n").alias("n")))
+        counts = articles.groupBy(day, "outlet").agg(F.sum("n").alias("mention_rows"),
+                                                     F.count("evntname").alias("articles"))
+        _replace_partitions(counts, f"{folder}/counts", [day])
+    return write
+
+
 def run_mention_counts_by_source(spark: SparkSession, mentions_dir: str, folder: str, checkpoint: str,
                                  max_files_per_trigger: int | None = None) -> None:
-    """Two stateful streams over the landed mention files: rows per outlet and day, and
-    distinct articles per outlet and day (a streaming de-duplication feeding a count)."""
-    rows = outlet_rows(raw_stream(spark, mentions_dir, RAW_MENTION_SCHEMA, max_files_per_trigger))
-    counts = rows.groupBy(schemas.BATCH_DATE, "outlet").agg(F.count(F.lit(1)).alias("n"))
-    run_update_stream(counts, f"{folder}/rows", f"{checkpoint}/rows")
-    articles = (outlet_rows(raw_stream(spark, mentions_dir, RAW_MENTION_SCHEMA, max_files_per_trigger))
-                .where(F.col("evntname").isNotNull())
-                .dropDuplicates([schemas.BATCH_DATE, "outlet", "evntname"]))
-    distinct = articles.groupBy(schemas.BATCH_DATE, "outlet").agg(F.count(F.lit(1)).alias("n"))
-    run_update_stream(distinct, f"{folder}/articles", f"{checkpoint}/articles")
+    """Count rows and distinct articles per outlet and day for every landed file not yet consumed.
+
+    The stream itself keeps no state: what arrived lies in a table by day, so late rows always count.
+    """
+    query = (outlet_rows(raw_stream(spark, mentions_dir, RAW_MENTION_SCHEMA, max_files_per_trigger))
+             .writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(recount_touched_days(folder))
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
 
 
 def mention_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """The current report: mention rows and distinct non-null articles per day and outlet."""
-    keys = [schemas.BATCH_DATE, "outlet"]
-    rows = latest_per_group(spark, f"{folder}/rows", keys, COUNT_SCHEMA).withColumnRenamed("n", "mention_rows")
-    articles = latest_per_group(spark, f"{folder}/articles", keys, COUNT_SCHEMA).withColumnRenamed("n", "articles")
-    return (rows.join(articles, keys, "left")
-            .select(*keys, F.col("mention_rows").cast("long"),
-                    F.coalesce(F.col("articles"), F.lit(0)).cast("long").alias("articles")))
+    return spark.read.schema(OUTLET_SCHEMA).parquet(f"{folder}/counts").select(*OUTLET_SCHEMA.names)
 
 
 # ---- monthly continent stability ----------------------------------------------------------

@@ -139,3 +139,16 @@ def test_running_outlet_counts_survive_restart(spark):
     got = sorted((str(r.batch_date), r.outlet, r.mention_rows, r.articles)
                  for r in stream_reports.mention_counts_by_source(spark, out).collect())
     assert got == [("2025-01-01", "a.example", 4, 2), ("2025-01-02", "a.example", 1, 1)]
+
+
+def test_replayed_and_late_batches_leave_exact_outlet_counts(spark):
+    out = new_folder(spark, "out")
+    day, later = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+    batch = lambda rows: spark.createDataFrame(rows, "batch_date date, outlet string, evntname string")
+    write = stream_reports.recount_touched_days(out)
+    first = batch([(later, "a.example", "u1"), (later, None, "u1"), (later, None, None)])
+    late = batch([(day, "a.example", "u1"), (later, "a.example", "u1"), (later, "a.example", "u2")])
+    for rows, batch_id in ((first, 0), (first, 0), (late, 1), (late, 1), (batch([]), 2)):
+        write(rows, batch_id)
+    got = set(map(tuple, stream_reports.mention_counts_by_source(spark, out).collect()))
+    assert got == {(day, "a.example", 1, 1), (later, "a.example", 3, 2), (later, None, 2, 1)}
