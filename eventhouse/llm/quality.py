@@ -1,8 +1,8 @@
 """Quality rules: simple text rules, and an isolation forest over their statistics.
 
 The forest cuts the space of rule statistics at random. A document that few cuts separate from the
-good documents is anomalous. How short a path is too short is set on labelled rows, so that at most
-a chosen share of documents labelled good is lost.
+good documents is anomalous. How short a path is too short is set on labelled rows that pass the base
+rules, so that the forest loses at most a chosen share of the good documents it decides on.
 
 Defined results: a null or empty text has no words and fails the base rules; repeated rows each get
 their own, equal row; without labelled good rows only the base rules decide.
@@ -28,7 +28,7 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
 TREES, SAMPLE, DEPTH = 100, 256, 8
-#: Share of the labelled good documents that the calibrated threshold may reject.
+#: Share of the labelled good documents passing the base rules that the calibrated threshold may reject.
 MAX_GOOD_LOSS = 0.002
 #: Path lengths are compared in steps of this size when the threshold is set.
 PATH_STEP = 0.02
@@ -161,10 +161,11 @@ def grow_forest(rows: np.ndarray, lowest: np.ndarray, highest: np.ndarray, seed:
 
 
 def fit(statistics: DataFrame, labels: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> Forest | None:
-    """A forest grown on labelled good documents, with the threshold set on all labelled ones.
+    """A forest grown on labelled good documents, with the threshold set on labelled ones that pass the base rules.
 
     ``statistics`` has doc_id and STATISTICS, ``labels`` doc_id and quality (1 is good). The trees see
-    at most TREES * SAMPLE good rows, picked by a hash of the id; the threshold uses every labelled row.
+    at most TREES * SAMPLE good rows, picked by a hash of the id; the threshold uses every labelled row that
+    passes the base rules, as the others are rejected whatever their path.
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     rows = statistics.join(good.where("good is not null"), "doc_id")
@@ -175,7 +176,7 @@ def fit(statistics: DataFrame, labels: DataFrame, max_good_loss: float = MAX_GOO
     own = features([picked[c].to_numpy() for c in STATISTICS])
     forest = grow_forest(own, np.zeros(own.shape[1]), np.maximum(own.max(axis=0) * 1.5, 1.0))
     steps = {(r.good, r.step): r.n for r in
-             with_paths(rows, forest).groupBy("row.good", F.floor(F.col("path") / PATH_STEP).alias("step"))
+             with_paths(rows.where(~base_failed()), forest).groupBy("row.good", F.floor(F.col("path") / PATH_STEP).alias("step"))
              .agg(F.count("*").alias("n")).collect()}  # one row per step of the path length
     allowed = max_good_loss * sum(n for (is_good, _), n in steps.items() if is_good)
     forest.shortest = 0.0
