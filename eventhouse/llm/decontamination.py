@@ -3,7 +3,8 @@
 Benchmark passages become TF-IDF vectors over their own vocabulary, weighted by how rare each term is in
 the whole corpus. Randomised singular value decompositions, one task for each block of passages, give
 latent spaces. Every stretch of every document is projected into them, and stretches whose cosine with a
-passage is high become candidates. A candidate counts when most of the passage's words appear in order,
+passage is high become candidates. Short passages have spaces of their own for each length, with stretches of
+that length at every word, so that neighbouring words can't hide an exact copy. A candidate counts when most of the passage's words appear in order,
 or when fewer do but its last words, the answer, are there.
 
 A block never has more passages than its space has dimensions, so projecting loses no passage. The corpus
@@ -35,6 +36,8 @@ BLOCK_PASSAGES = 256
 PASS_BLOCKS = 16
 
 STRETCH_WORDS, STRETCH_STEP = 48, 16
+#: Passages of fewer words are compared with stretches of just their length.
+LONG_WORDS = 15
 MIN_COSINE = 0.6
 #: Terms below this weight, which over a third of all documents have, don't count.
 MIN_WEIGHT = 1.0
@@ -53,6 +56,7 @@ class Passage:
 class Space:
     """The latent space of one block: sorted terms, their weights and vectors, and the passages' vectors.
 
+    Texts are compared with it in stretches of ``width`` words, one every ``step`` words.
     A stretch that comes close to any passage has at least the mass ``least_rare`` (a sum of squared
     weights) in terms of weight ``rare`` or more.
     """
@@ -64,6 +68,14 @@ class Space:
     latent: np.ndarray
     rare: float
     least_rare: float
+    width: int
+    step: int
+
+
+def _stretch_size(passage: Passage) -> tuple[int, int]:
+    """Width and step of the stretches that a passage is compared with."""
+    n = len(passage.words)
+    return (n, 1) if n < LONG_WORDS else (STRETCH_WORDS, STRETCH_STEP)
 
 
 def _passages(texts: pa.Array, ids: list) -> list[Passage]:
@@ -100,7 +112,7 @@ def _decompose(passages: list[Passage], idf: dict[int, float], seed: int = 3) ->
         if needed.min(initial=np.inf) > 0:
             break
     return Space(terms, weights.astype(np.float32), (directions * weights[:, None]).astype(np.float32), passages,
-                 latent.astype(np.float32), float(rare), float(needed.min(initial=np.inf)))
+                 latent.astype(np.float32), float(rare), float(needed.min(initial=np.inf)), *_stretch_size(passages[0]))
 
 
 def term_frequencies(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
@@ -127,7 +139,7 @@ def term_frequencies(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
 
 
 def latent_spaces(docs: DataFrame, benchmark: DataFrame):
-    """Yields lists of spaces, PASS_BLOCKS at a time, that cover the whole benchmark."""
+    """Yields lists of spaces, for PASS_BLOCKS blocks of items at a time, that cover the whole benchmark."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = F.ceil(F.size(F.split("text", r"\s+")) / F.lit(PASSAGE_WORDS))
     n_blocks = math.ceil(2 * (items.agg(F.sum(parts)).first()[0] or 0) / BLOCK_PASSAGES)
@@ -141,7 +153,10 @@ def latent_spaces(docs: DataFrame, benchmark: DataFrame):
         terms = np.unique(np.concatenate([p.words for p in passages]))
         idf = {t: math.log((1 + n_docs) / (1 + n)) for t, n in term_frequencies(docs, terms).items()}
         idf = {t: weight if weight >= MIN_WEIGHT else 0.0 for t, weight in idf.items()}
-        groups = [passages[i : i + BLOCK_PASSAGES] for i in range(0, len(passages), BLOCK_PASSAGES)]
+        sizes: dict[tuple[int, int], list[Passage]] = {}
+        for p in passages:
+            sizes.setdefault(_stretch_size(p), []).append(p)
+        groups = [own[i : i + BLOCK_PASSAGES] for own in sizes.values() for i in range(0, len(own), BLOCK_PASSAGES)]
         tasks = docs.sparkSession.createDataFrame(
             [(pickle.dumps((g, {t: idf[t] for p in g for t in p.words.tolist()})),) for g in groups], "work binary")
 
@@ -177,14 +192,14 @@ def _verdict(passage: np.ndarray, region: np.ndarray) -> float:
     return share if share >= LEAST_SHARE and common_subsequence(answer, near) == len(answer) else 0.0
 
 
-def _stretches(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(first: np.ndarray, width: int, every: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, start and end of overlapping stretches that cover all words of each text."""
     sizes = np.diff(first)
-    counts = np.where(sizes < MIN_WORDS, 0, 1 + np.maximum(0, -(-(sizes - STRETCH_WORDS) // STRETCH_STEP)))
+    counts = np.where(sizes < MIN_WORDS, 0, 1 + np.maximum(0, -(-(sizes - width) // every)))
     owner = np.repeat(np.arange(len(sizes)), counts)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = first[owner] + STRETCH_STEP * step
-    return owner, starts, np.minimum(starts + STRETCH_WORDS, first[owner + 1])
+    starts = first[owner] + every * step
+    return owner, starts, np.minimum(starts + width, first[owner + 1])
 
 
 def _candidates(space: Space, words: X.Words):
@@ -192,7 +207,7 @@ def _candidates(space: Space, words: X.Words):
     place = np.minimum(np.searchsorted(space.terms, words.hashes), len(space.terms) - 1)
     known = np.flatnonzero((space.terms[place] == words.hashes) & (space.weights[place] > 0))
     terms = place[known]
-    owner, starts, ends = _stretches(words.first)
+    owner, starts, ends = _stretches(words.first, space.width, space.step)
     low, high = np.searchsorted(known, starts), np.searchsorted(known, ends)
     mass = np.concatenate(([0.0], np.cumsum(space.weights[terms] ** 2, dtype=np.float64)))
     mass = mass[high] - mass[low]

@@ -48,6 +48,24 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontamination.find_benchmark_passages(docs.where("false"), benchmark).count() == 0
 
 
+def test_short_passages_are_found_among_words_of_the_benchmark(spark):
+    rng, word = word_maker(5)
+    vocabulary = sorted({word() for _ in range(700)})
+    items = [rng.sample(vocabulary, 5 + i % 10) for i in range(200)]
+    rows, leaked = [], set()
+    for i in range(400):
+        text = [rng.choice(vocabulary) for _ in range(100)]
+        if i % 2:
+            at = rng.randrange(len(text) + 1)
+            text[at:at] = items[i // 2]
+            leaked.add((i, i // 2))
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == leaked
+
+
 def test_license_notices(spark):
     rng, word = word_maker(4)
     prose = lambda: " ".join(word() for _ in range(200))
