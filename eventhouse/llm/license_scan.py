@@ -4,8 +4,8 @@ Words that occur once in both the template and the text are anchors. The longest
 same order is kept, and the gaps between them are aligned the same way, where more words are unique.
 The share of the template's words that end up aligned is its coverage.
 
-A text is only aligned near a template's marker, a phrase that no copy of the notice lacks; Spark looks
-for the markers in all whole texts. Defined results: null and empty texts have no notices; a notice that
+A text is only aligned near a template's marker, words that no copy of the notice lacks. Line breaks,
+comment marks and other signs may stand between them. Spark looks for the markers in all whole texts. Defined results: null and empty texts have no notices; a notice that
 stands several times is reported once, where its coverage is highest; repeated rows each get their own,
 equal result; other columns are ignored.
 """
@@ -58,6 +58,11 @@ TEMPLATES = (
 )
 
 
+def marker_pattern(marker: str) -> str:
+    """Finds the marker's words in lower-case text, with any signs between them."""
+    return "[^a-z0-9]+".join(re.findall("[a-z0-9]+", marker))
+
+
 def _longest_rise(values: list[int]) -> list[int]:
     """Places of a longest increasing subsequence."""
     ends, tops, before = [], [], []
@@ -103,7 +108,7 @@ def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict
     found: dict[str, tuple[float, int, int]] = {}
     for template in templates:
         words = WORD.findall(template.text.lower())
-        for marker in re.finditer(re.escape(template.marker), lowered):
+        for marker in re.finditer(marker_pattern(template.marker), lowered):
             # Room for the whole notice on both sides of the marker, with longer gaps than the template has.
             reach = 2 * len(template.text)
             begin = max(0, marker.start() - reach)
@@ -119,10 +124,7 @@ def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict
 
 def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """doc_id, license, coverage, start and end for each licence that a text states."""
-    lowered = F.lower("text")
-    marked = F.lit(False)
-    for marker in sorted({t.marker for t in templates}):
-        marked = marked | lowered.contains(marker)
+    marked = F.lower("text").rlike("|".join(sorted({marker_pattern(t.marker) for t in templates})))
 
     def work(batch):
         rows = [(i, license, *place) for i, text in enumerate(batch.column(1).to_pylist())

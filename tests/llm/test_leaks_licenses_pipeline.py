@@ -83,6 +83,14 @@ def test_license_notices(spark):
     assert license_scan.scan(docs.where("false")).count() == 0
 
 
+def test_wrapped_and_commented_notices(spark):
+    texts = ["# Licensed under the Apache\n# License, Version 2.0.", "Released under the MIT  License.",
+             " * This work is licensed under the GNU General\n * Public License, version 3."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_scan.scan(docs).collect()}
+    assert found == {(0, "Apache-2.0"), (1, "MIT"), (2, "GPL-3.0")}
+
+
 def test_alignment_recurses_into_gaps():
     template, text = "a b a c d e d".split(), "x a b a y c d e d".split()
     assert [(template[i], text[j]) for i, j in license_scan.align(template, text)] == [(w, w) for w in template]
