@@ -2,7 +2,8 @@
 
 Words that occur once in both the template and the text are anchors. The longest run of anchors in the
 same order is kept, and the gaps between them are aligned the same way, where more words are unique.
-The share of the template's words that end up aligned is its coverage.
+The share of the template's words that end up aligned is its coverage. Licences that share most of their
+words are told apart by phrases that the aligned stretch must, or must not, contain.
 
 A text is only aligned near a template's marker, words that no copy of the notice lacks. Line breaks,
 comment marks and other signs may stand between them. Spark looks for the markers in all whole texts. Defined results: null and empty texts have no notices; a notice that
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,32 +31,83 @@ MIN_COVERAGE = 0.8
 
 @dataclass(frozen=True)
 class Template:
+    """A notice; ``telling`` phrases must stand in a copy, and ``foreign`` ones, of its neighbours, must not."""
+
     license: str
     marker: str
     text: str
-
-
-#: Public licence notices, from one-line statements to the opening of full texts; markers in lower case.
+    telling: tuple[str, ...]
+    foreign: tuple[str, ...] = ()
+
+
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+    associated documentation files (the "Software"), to deal in the Software without restriction, including without
+    limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+    Software, and to permit persons to whom the Software is furnished to do so"""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+    that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+    this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+    copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+    provided with the distribution."""
+_BSD_ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following
+    acknowledgement: This product includes software developed by the organization."""
+_BSD_NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = "This software is provided by the copyright holders and contributors"
+
+
+def _apache(version: str) -> list[Template]:
+    telling = (f"apache license version {version}",)
+    return [Template(f"Apache-{version}", "apache license", text, telling) for text in (
+        f"Licensed under the Apache License, Version {version}.",
+        f"""Licensed under the Apache License, Version {version} (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""")]
+
+
+def _gnu(license: str, name: str, version: str) -> list[Template]:
+    telling = (f"gnu {name} license".lower(), f"version {version}")
+    work = "program" if license in ("GPL", "AGPL") else "library"
+    return [Template(f"{license}-{version if '.' in version else version + '.0'}", "public license", text, telling)
+            for text in (
+        f"This work is licensed under the GNU {name} License, version {version}.",
+        f"""This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+        License as published by the Free Software Foundation, either version {version} of the License, or (at your
+        option) any later version.""",
+        f"""This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+        License version {version} as published by the Free Software Foundation.""")]
+
+
+def _creative_commons(parts: str, name: str, version: str) -> list[Template]:
+    license = f"CC-{parts}-{version}"
+    return [Template(license, "cc by", f"Licensed under CC {parts} {version}.", (f"cc {parts} {version}".lower(),)),
+            Template(license, "creative commons", f"""This work is licensed under a Creative Commons {name} {version}
+                     International License.""", (f"creative commons {name} {version}".lower(),))]
+
+
+#: Public licence notices with their neighbours and other versions; markers and phrases in lower case.
 TEMPLATES = (
-    Template("Apache-2.0", "apache license", "Licensed under the Apache License, Version 2.0."),
-    Template("Apache-2.0", "apache license", """Licensed under the Apache License, Version 2.0 (the "License"); you may not
-        use this file except in compliance with the License. You may obtain a copy of the License at"""),
-    Template("MIT", "mit license", "Released under the MIT License."),
-    Template("MIT", "mit license", "Licensed under the MIT License."),
-    Template("MIT", "permission is hereby granted", """Permission is hereby granted, free of charge, to any person
-        obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software
-        without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
-        sublicense, and/or sell copies of the Software"""),
-    Template("BSD-3-Clause", "redistribution and use", """Redistribution and use in source and binary forms, with or
-        without modification, are permitted provided that the following conditions are met"""),
-    Template("GPL-3.0", "general public license", """This work is licensed under the GNU General Public License,
-        version 3."""),
-    Template("GPL-3.0", "general public license", """This program is free software: you can redistribute it and/or
-        modify it under the terms of the GNU General Public License as published by the Free Software Foundation,
-        either version 3 of the License, or (at your option) any later version."""),
-    Template("CC-BY-NC-4.0", "cc by-nc", "Licensed under CC BY-NC 4.0."),
-    Template("CC-BY-4.0", "cc by 4.0", "Licensed under CC BY 4.0."),
-    Template("CC-BY-SA-4.0", "cc by-sa", "Licensed under CC BY-SA 4.0."),
+    *_apache("2.0"), *_apache("1.1"), *_apache("1.0"),
+    Template("MIT", "mit license", "Released under the MIT License.", ("mit license",)),
+    Template("MIT", "mit license", "Licensed under the MIT License.", ("mit license",)),
+    Template("MIT", "permission is hereby granted", _MIT_GRANT + """, subject to the following conditions: The above
+        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        Software.""", ("subject to",)),
+    Template("MIT-0", "permission is hereby granted", _MIT_GRANT + ". The software is provided as is",
+             ("software is provided",), ("subject to",)),
+    Template("BSD-2-Clause", "redistribution and use", f"{_BSD_GRANT} {_BSD_DISCLAIMER}",
+             ("binary form must reproduce", "software is provided"), ("endorse or promote", "advertising materials")),
+    Template("BSD-3-Clause", "redistribution and use", f"{_BSD_GRANT} 3. {_BSD_NAMES}",
+             ("binary form must reproduce", "endorse or promote"), ("advertising materials",)),
+    Template("BSD-4-Clause", "redistribution and use", f"{_BSD_GRANT} {_BSD_ADVERTISING} 4. {_BSD_NAMES}",
+             ("advertising materials", "endorse or promote")),
+    *(t for license, name, versions in (
+        ("GPL", "General Public", "123"), ("AGPL", "Affero General Public", "3"), ("LGPL", "Library General Public", "2"),
+        ("LGPL", "Lesser General Public", ("2.1", "3"))) for version in versions for t in _gnu(license, name, version)),
+    *(t for parts, name in (
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+      for version in ("4.0", "3.0", "2.5", "2.0", "1.0") for t in _creative_commons(parts, name, version)),
 )
 
 
@@ -102,6 +155,11 @@ def align(template: list[str], text: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def _has(words: list[tuple[str, int, int]], phrases: tuple[str, ...], which: Callable) -> bool:
+    joined = f" {' '.join(w for w, _, _ in words)} "
+    return which(f" {phrase} " in joined for phrase in phrases)
+
+
 def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict[str, tuple[float, int, int]]:
     """For each licence in ``text``: coverage, and start and end of the notice in code points."""
     lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text)  # keeps every character in its place
@@ -115,8 +173,13 @@ def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict
             near = [(m[0], m.start() + begin, m.end() + begin) for m in WORD.finditer(lowered[begin : marker.end() + reach])]
             at = next((i for i, w in enumerate(near) if w[2] > marker.start()), 0)
             near = near[max(0, at - len(words)) : at + len(words) + 1]
+            if not _has(near, template.telling, all):
+                continue
             pairs = align(words, [w for w, _, _ in near])
-            if len(pairs) >= MIN_COVERAGE * len(words):
+            if len(pairs) < MIN_COVERAGE * len(words):
+                continue
+            copy = near[pairs[0][1] : pairs[-1][1] + 1]
+            if _has(copy, template.telling, all) and not _has(copy, template.foreign, any):
                 best = (len(pairs) / len(words), near[pairs[0][1]][1], near[pairs[-1][1]][2])
                 found[template.license] = max(found.get(template.license, best), best)
     return found

@@ -91,6 +91,20 @@ def test_wrapped_and_commented_notices(spark):
     assert found == {(0, "Apache-2.0"), (1, "MIT"), (2, "GPL-3.0")}
 
 
+def test_neighbouring_licenses_are_told_apart():
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = license_scan._BSD_GRANT
+    end = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    for text, license in (
+            (gnu.format("program", "General Public", "2"), "GPL-2.0"), (gnu.format("program", "General Public", "3"), "GPL-3.0"),
+            (gnu.format("library", "Lesser General Public", "2.1"), "LGPL-2.1"), (bsd + end, "BSD-2-Clause"),
+            (f"{bsd} 3. {license_scan._BSD_NAMES}{end}", "BSD-3-Clause"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+            ("Licensed under CC BY-NC 3.0.", "CC-BY-NC-3.0"),
+            ("Licensed under the Apache License, Version 1.1.", "Apache-1.1")):
+        assert set(license_scan.find_notices(text)) == {license}, text
+
+
 def test_alignment_recurses_into_gaps():
     template, text = "a b a c d e d".split(), "x a b a y c d e d".split()
     assert [(template[i], text[j]) for i, j in license_scan.align(template, text)] == [(w, w) for w in template]
