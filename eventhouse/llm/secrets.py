@@ -34,7 +34,7 @@ BASE_KINDS = (
     Kind("hex", r"[0-9a-f]{24,}"),
 )
 #: Free-standing strings of letters and digits; only ownership tells whether they are secrets.
-TOKEN_KIND = Kind("token", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[0-9+/_=-]{0,64}[A-Za-z])"
+TOKEN_KIND = Kind("token", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])"
                            r"[A-Za-z0-9+/_=-]{20,}")
 KINDS = (*BASE_KINDS, TOKEN_KIND)
 
