@@ -98,15 +98,17 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") ->
 
     Added to the base spans are free-standing tokens outside them that fewer than EXAMPLE_OWNERS owners
     have. n_owned and n_examples count the listed spans whose value has one owner, or that many.
+    repositories has, for each listed span, how many repositories have its value: many under one owner
+    hint at a placeholder, but the span stays listed, as a live credential can be copied too.
     """
     token = len(BASE_KINDS)
     numbered = candidates(docs, repository, owner).withColumn("row", F.monotonically_increasing_id())
     found = written(numbered, "secret-candidates")  # fixes the row numbers
     each = found.select("row", F.explode("spans").alias("span"))
-    owners = each.join(ownership(found), each["span.value"] == F.col("value")).select("row", "span", "owners")
+    owners = each.join(ownership(found), each["span.value"] == F.col("value")).select("row", "span", "owners", "repositories")
     judged = owners.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
         F.col("span.start").alias("start"), F.col("span.kind").alias("kind"), F.col("span.end").alias("end"),
-        "owners"))).alias("judged"))
+        "owners", "repositories"))).alias("judged"))
     base = F.filter("spans", lambda s: s["kind"] < token)
     rows = found.join(judged, "row", "left").withColumn("base", base)
     outside = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
@@ -116,6 +118,7 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") ->
     of_kind = [_count(F.col("base.kind"), i).alias(f"n_{k.name}") for i, k in enumerate(BASE_KINDS)]
     return rows.select(
         "doc_id", *of_kind, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("listed")).alias("spans"),
+        F.array_join(F.col("listed.repositories").cast("array<string>"), ",").alias("repositories"),
         F.size(F.filter("listed", lambda s: s["owners"] == 1)).cast("long").alias("n_owned"),
         F.size(F.filter("listed", lambda s: s["owners"] >= EXAMPLE_OWNERS)).cast("long").alias("n_examples"))
 
