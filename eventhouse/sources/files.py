@@ -40,6 +40,12 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)))
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    fs, hpath = _fs_and_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 def make_dirs(spark: SparkSession, folder: str) -> None:
     fs, hpath = _fs_and_path(spark, folder)
     fs.mkdirs(hpath)
