@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes are written as the characters from here on, none of which is white space or a control.
 BYTE_BASE = 0x100
 #: Encoded pre-tokens kept per process; beyond so many, all but the vocabulary's own are dropped.
-CACHE_SIZE = 400_000
+CACHE_SIZE = 100_000
 
 _NORMAL, _UNKNOWN = 1, 2
 _BPE = 2

@@ -22,19 +22,27 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
     The files outlive any executor, which keeps the cut in the lineage safe.
     """
-    path = new_folder(df.sparkSession, name)
+    return written_to(new_folder(df.sparkSession, name), df)
+
+
+def written_to(path: str, df: DataFrame) -> DataFrame:
+    """:func:`written`, to a new folder that the caller can remove after its last use."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_built: dict[Callable, tuple] = {}
+_built: list = []
 
 
 def built_once(build: Callable, source):
-    """``build(source)``, kept by the process for as long as it is asked for the same object."""
-    if build not in _built or _built[build][0] is not source:
-        _built[build] = (source, build(source))
-    return _built[build][1]
+    """``build(source)``, kept by the process until another object is asked for.
+
+    Processes outlive the tasks they run, so only the latest object is kept.
+    """
+    if not _built or _built[0] is not build or _built[1] is not source:
+        _built.clear()
+        _built.extend((build, source, build(source)))
+    return _built[2]
 
 
 def map_batches(df: DataFrame, columns: str, work: Callable[[pa.RecordBatch], Iterator[list]]) -> DataFrame:

@@ -5,13 +5,14 @@ the whole corpus. Randomised singular value decompositions, one task for each bl
 latent spaces. Every stretch of every document is projected into them, and stretches whose cosine with a
 passage is high become candidates. Short passages have spaces of their own for each length, with stretches of
 that length at every word, so that neighbouring words can't hide an exact copy. A candidate counts when most of the passage's words appear in order,
-or when fewer do but its last words, the answer, are there.
+or when fewer do but its last words, the answer, are there. Exact copies are also looked up by their rarest run of
+words, so that a passage is found however many documents have it.
 
 A block never has more passages than its space has dimensions, so projecting loses no passage. The corpus
 is read once for term counts and once for each PASS_BLOCKS blocks.
 
 Defined results: null and empty texts contain nothing; passages of fewer than MIN_WORDS words are not
-looked for, nor are passages of nothing but very common words; repeated rows each get their own, equal result; other columns are ignored or kept as they are.
+looked for; repeated rows each get their own, equal result; other columns are ignored or kept as they are.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ STRETCH_WORDS, STRETCH_STEP = 48, 16
 #: Passages of fewer words are compared with stretches of just their length.
 LONG_WORDS = 15
 MIN_COSINE = 0.6
-#: Terms below this weight, which over a third of all documents have, don't count.
+#: Terms below this weight, which over a third of all documents have, don't count, unless a passage has hardly others:
+#: then it's looked for with this weight for each of them.
 MIN_WEIGHT = 1.0
+LEAST_RARE_SHARE = 0.25
 #: Share of a passage's words, in order, that proves it; and the least share if the answer is there too.
 SURE_SHARE, LEAST_SHARE = 0.75, 0.6
 ANSWER_WORDS = 5
@@ -72,6 +75,40 @@ class Space:
     step: int
 
 
+class ExactPassages:
+    """Finds copies of passages, each by the run of MIN_WORDS words that it shares with the fewest others."""
+
+    def __init__(self, passages: list[Passage]):
+        runs = [X.window_hashes(p.words, MIN_WORDS) for p in passages]
+        distinct, counts = np.unique(np.concatenate(runs), return_counts=True)
+        places = [int(counts[np.searchsorted(distinct, own)].argmin()) for own in runs]
+        anchors = np.array([own[at] for own, at in zip(runs, places, strict=True)])
+        order = np.argsort(anchors, kind="stable")
+        self.anchors = anchors[order]
+        self.passages = [(passages[i], places[i]) for i in order.tolist()]
+
+    def find(self, words: X.Words):
+        """(text, passage, first word) of every copy."""
+        runs = X.window_hashes(words.hashes, MIN_WORDS)
+        low = np.searchsorted(self.anchors, runs)
+        for at in np.flatnonzero(self.anchors[np.minimum(low, len(self.anchors) - 1)] == runs).tolist():
+            text = int(np.searchsorted(words.first, at, "right")) - 1
+            for i in range(int(low[at]), int(np.searchsorted(self.anchors, runs[at], "right"))):
+                passage, place = self.passages[i]
+                start, end = at - place, at - place + len(passage.words)
+                if (words.first[text] <= start and end <= words.first[text + 1]
+                        and np.array_equal(words.hashes[start:end], passage.words)):
+                    yield text, passage, start
+
+
+@dataclass
+class Search:
+    """What a pass over the corpus looks for."""
+
+    spaces: list[Space]
+    exact: ExactPassages
+
+
 def _stretch_size(passage: Passage) -> tuple[int, int]:
     """Width and step of the stretches that a passage is compared with."""
     n = len(passage.words)
@@ -139,7 +176,7 @@ def term_frequencies(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
 
 
 def latent_spaces(docs: DataFrame, benchmark: DataFrame):
-    """Yields lists of spaces, for PASS_BLOCKS blocks of items at a time, that cover the whole benchmark."""
+    """Yields searches, for PASS_BLOCKS blocks of items at a time, that cover the whole benchmark."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = F.ceil(F.size(F.split("text", r"\s+")) / F.lit(PASSAGE_WORDS))
     n_blocks = math.ceil(2 * (items.agg(F.sum(parts)).first()[0] or 0) / BLOCK_PASSAGES)
@@ -152,20 +189,23 @@ def latent_spaces(docs: DataFrame, benchmark: DataFrame):
             continue
         terms = np.unique(np.concatenate([p.words for p in passages]))
         idf = {t: math.log((1 + n_docs) / (1 + n)) for t, n in term_frequencies(docs, terms).items()}
-        idf = {t: weight if weight >= MIN_WEIGHT else 0.0 for t, weight in idf.items()}
-        sizes: dict[tuple[int, int], list[Passage]] = {}
+        rare = {t: weight if weight >= MIN_WEIGHT else 0.0 for t, weight in idf.items()}
+        raised = {t: max(weight, MIN_WEIGHT) for t, weight in idf.items()}
+        sizes: dict[tuple, list[Passage]] = {}
         for p in passages:
-            sizes.setdefault(_stretch_size(p), []).append(p)
-        groups = [own[i : i + BLOCK_PASSAGES] for own in sizes.values() for i in range(0, len(own), BLOCK_PASSAGES)]
+            spread = sum(rare[t] > 0 for t in p.words.tolist()) < LEAST_RARE_SHARE * len(p.words)
+            sizes.setdefault((spread, *_stretch_size(p)), []).append(p)
+        groups = [(own[i : i + BLOCK_PASSAGES], raised if spread else rare) for (spread, *_), own in sizes.items()
+                  for i in range(0, len(own), BLOCK_PASSAGES)]
         tasks = docs.sparkSession.createDataFrame(
-            [(pickle.dumps((g, {t: idf[t] for p in g for t in p.words.tolist()})),) for g in groups], "work binary")
+            [(pickle.dumps((g, {t: weights[t] for p in g for t in p.words.tolist()})),) for g, weights in groups], "work binary")
 
         def decompose(frames):
             for frame in frames:
                 yield pd.DataFrame({"space": [pickle.dumps(_decompose(*pickle.loads(w))) for w in frame["work"]]})
 
-        yield [pickle.loads(r.space) for r in
-               tasks.repartition(len(groups)).mapInPandas(decompose, "space binary").collect()]
+        spaces = tasks.repartition(len(groups)).mapInPandas(decompose, "space binary").collect()
+        yield Search([pickle.loads(r.space) for r in spaces], ExactPassages(passages))
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -214,8 +254,8 @@ def _candidates(space: Space, words: X.Words):
     rare = np.where(space.weights[terms] >= space.rare, space.weights[terms] ** 2, 0)
     rare = np.concatenate(([0.0], np.cumsum(rare, dtype=np.float64)))
     heavy = np.flatnonzero((rare[high] - rare[low] >= 0.999 * space.least_rare) & (high > low))
-    for i in range(0, len(heavy), 1000):  # bounds the working arrays
-        k = heavy[i : i + 1000]
+    for i in range(0, len(heavy), 250):  # bounds the working arrays
+        k = heavy[i : i + 250]
         counts = high[k] - low[k]
         begins = np.cumsum(counts) - counts
         own = np.repeat(low[k] - begins, counts) + np.arange(counts.sum())
@@ -225,12 +265,15 @@ def _candidates(space: Space, words: X.Words):
             yield int(owner[k[row]]), int(starts[k[row]]), int(ends[k[row]]), passage, float(cosines[row, passage])
 
 
-def _find_in_texts(spaces: list[Space], texts: pa.Array):
+def _find_in_texts(search: Search, texts: pa.Array):
     """For each text, its items with: share of words in order, cosine, and the first word of the stretch."""
     for _, part in X.text_slices(texts):
         words = X.words_of(part, lower=True)
         found: list[dict] = [{} for _ in range(len(part))]
-        for space in spaces:
+        for text, passage, start in search.exact.find(words):
+            best = (1.0, 1.0, int(start - words.first[text]))
+            found[text][passage.item_id] = max(found[text].get(passage.item_id, best), best)
+        for space in search.spaces:
             for text, start, end, i, cosine in _candidates(space, words):
                 passage, first, last = space.passages[i], words.first[text], words.first[text + 1]
                 reach = len(passage.words)
@@ -244,8 +287,8 @@ def _find_in_texts(spaces: list[Space], texts: pa.Array):
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, share (of the passage's words in order), cosine and start (a word's place)."""
     found = None
-    for spaces in latent_spaces(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(spaces)  # PASS_BLOCKS spaces
+    for search in latent_spaces(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(search)  # PASS_BLOCKS blocks of passages
 
         def work(batch, shared=shared):
             rows = [(i, item, *best) for i, found in enumerate(_find_in_texts(shared.value, batch.column(1)))
@@ -265,8 +308,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark passage, with all their columns."""
     kept = docs
-    for spaces in latent_spaces(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(spaces)
+    for search in latent_spaces(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(search)
         kept = with_text_columns(kept, "text", "clean boolean", lambda texts, shared=shared: [
             pa.array([not found for found in _find_in_texts(shared.value, texts)], pa.bool_())]
         ).where("clean").select("row.*")

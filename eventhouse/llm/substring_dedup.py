@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse.llm import text as X
-from eventhouse.llm.common import map_batches, table, written
+from eventhouse.llm.common import map_batches, table, written, written_to
 from eventhouse.llm.fm_index import WindowIndex
+from eventhouse.session import new_folder
+from eventhouse.sources.files import remove_folder
 
 WINDOW = 20
 GROUP_WORDS = 5
@@ -103,17 +105,20 @@ def _found_elsewhere(segments: list[tuple]) -> list[int]:
 
 
 def _search(distinct: DataFrame) -> DataFrame:
-    """segment and elsewhere (a bit for each window) for all distinct segments, index by index."""
+    """segment, first and elsewhere (a bit for each window) for all distinct segments, index by index."""
     shares = distinct.repartition("minimizer").sortWithinPartitions("minimizer")
 
     def search(batches):
-        ids, segments, held, last = [], [], 0, None
+        ids, places, segments, held, last = [], [], [], 0, None
 
         def results():
             masks = _found_elsewhere(segments)
-            out = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(masks, pa.int32())],
-                                             ["segment", "elsewhere"])
+            doc_id, key, start = (pa.array(c, pa.int64()) for c in zip(*places, strict=True))
+            first = pa.StructArray.from_arrays([doc_id, key, start], ["doc_id", "key", "start"])
+            out = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), first, pa.array(masks, pa.int32())],
+                                             ["segment", "first", "elsewhere"])
             ids.clear()
+            places.clear()
             segments.clear()
             return out
 
@@ -124,13 +129,14 @@ def _search(distinct: DataFrame) -> DataFrame:
                     held = 0
                 segments.append((-(1 << 63) if doc_id is None else doc_id, key, start, words))
                 ids.append(segment)
+                places.append((doc_id, key, start))
                 held += words.count(b" ") + 1
                 last = minimizer
         if segments:
             yield results()
 
     return shares.select("minimizer", "segment", "first.doc_id", "first.key", "first.start", "words").mapInArrow(
-        search, "segment long, elsewhere int")
+        search, "segment long, first struct<doc_id: long, key: long, start: long>, elsewhere int")
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -143,9 +149,11 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     repeated = rows.join(shared, "minimizer").groupBy("key").agg(F.collect_set("minimizer").alias("repeated"))
     segments = _segments(docs.join(repeated, "key")).withColumn("segment", F.xxhash64("minimizer", "words"))
     place = F.struct("doc_id", "key", "start")
-    distinct = written(segments.groupBy("minimizer", "segment").agg(
-        F.min(place).alias("first"), F.first("words").alias("words")), "segments")
-    searched = written(_search(distinct), "window-matches").join(distinct.select("segment", "first"), "segment")
+    folder = new_folder(docs.sparkSession, "segments")
+    distinct = written_to(folder, segments.groupBy("minimizer", "segment").agg(
+        F.min(place).alias("first"), F.first("words").alias("words")))
+    searched = written(_search(distinct), "window-matches")
+    remove_folder(docs.sparkSession, folder)  # as large as the corpus, and not needed any more
     # The first occurrence of a stretch loses what other stretches have earlier; its copies lose everything.
     bits = F.when(place.eqNullSafe(F.col("first")), F.col("elsewhere")).otherwise(F.expr("shiftleft(1, windows) - 1"))
     return (segments.drop("words").join(searched, "segment").select("key", "start", bits.alias("bits")).where("bits != 0")

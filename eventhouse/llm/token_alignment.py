@@ -31,7 +31,7 @@ from eventhouse.llm.text import text_slices
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 #: Tokens aligned at once, which bounds the working arrays; a longer document is worked on alone.
-SLICE_TOKENS = 1 << 19
+SLICE_TOKENS = 1 << 17
 
 
 def piece_bytes(processor: sentencepiece.SentencePieceProcessor) -> list[bytes]:

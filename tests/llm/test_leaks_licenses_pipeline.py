@@ -66,6 +66,25 @@ def test_short_passages_are_found_among_words_of_the_benchmark(spark):
     assert {(r.doc_id, r.item_id) for r in found} == leaked
 
 
+def test_leaks_are_found_however_many_documents_have_them(spark):
+    rng, word = word_maker(12)
+    passage = [word() for _ in range(30)]
+    benchmark = spark.createDataFrame([(7, " ".join(passage))], "item_id long, text string")
+    for leaking, total in ((1, 1), (4, 10), (40, 100)):
+        rows = []
+        for i in range(total):
+            text = [word() for _ in range(150)]
+            if i < leaking:
+                copy = list(passage)
+                if i % 4 == 3:  # reworded in places
+                    copy[5] = copy[15] = word()
+                text[60:60] = copy
+            rows.append((i, " ".join(text)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = decontamination.find_benchmark_passages(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, 7) for i in range(leaking)}
+
+
 def test_license_notices(spark):
     rng, word = word_maker(4)
     prose = lambda: " ".join(word() for _ in range(200))
