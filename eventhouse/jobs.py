@@ -96,14 +96,10 @@ def load_warehouse_date_range(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The location dimension after one load per batch date in order.
-
-    Computed by the one-pass replay, which leaves the same tables as running the daily
-    load once per day (:func:`eventhouse.plans.warehouse.replay_daily_loads`).
-    """
+    """The location dimension after the daily schedule: one load per batch date, in order."""
     configure(spark)
     wh = W.Warehouse(spark, new_folder(spark, "replay"))
-    W.replay_daily_loads_in_one_pass(inputs_of(spark, tables_dir), wh)
+    W.replay_daily_loads(inputs_of(spark, tables_dir), wh)
     return wh.read("location_dim")
 
 

@@ -7,6 +7,9 @@ when staging now spells their attributes differently.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,20 +72,51 @@ def dense_keys(rows: DataFrame, order: list[str], first_key: int, key: str) -> D
             .drop("_id", "_part", "_pos", "_offset"))
 
 
-def number_rows(rows: DataFrame, order: list[str], existing: DataFrame, key: str,
-                window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
-    """``rows`` with keys in ``order`` that continue after the largest one of ``existing``.
+def number_rows_from(rows: DataFrame, n_rows: int, order: list[str], first: int, key: str,
+                     window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+    """``rows``, which are ``n_rows``, with keys from ``first`` on in ``order``.
 
     Code lists are numbered by one ordered window; more than ``window_max_rows`` rows by :func:`dense_keys`,
     which gives the same keys.
     """
-    first = max_key(existing, key) + 1
-    if rows.limit(window_max_rows + 1).count() > window_max_rows:
+    if n_rows > window_max_rows:
         return dense_keys(rows, order, first, key)
     position = F.row_number().over(Window.orderBy(*(F.col(c).asc() for c in order)))
     return rows.withColumn(key, (F.lit(first) - 1 + position).cast("long"))
 
 
+def number_rows(rows: DataFrame, order: list[str], existing: DataFrame, key: str,
+                window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
+    """``rows`` with keys in ``order`` that continue after the largest one of ``existing``."""
+    counted = rows.limit(window_max_rows + 1).count()
+    return number_rows_from(rows, counted, order, max_key(existing, key) + 1, key, window_max_rows)
+
+
+@dataclass(frozen=True)
+class Growth:
+    """A dimension's members and those to add: how many, how many lack a code, and the largest key so far."""
+
+    members: int
+    new: int
+    nulls: int
+    max_key: int
+
+
+def measure_growth(pairs: dict[str, tuple[DataFrame, DataFrame]], dims: dict[str, Dimension]) -> dict[str, Growth]:
+    """The growth of several dimensions, given as (existing, new members) by role, counted in one job."""
+    parts = []
+    for role, (existing, new) in pairs.items():
+        dim = dims[role]
+        parts += [existing.select(F.lit(role).alias("role"), F.lit(0).alias("new"), F.col(dim.key).alias("key"),
+                                  F.col(dim.code).isNull().alias("bare")),
+                  new.select(F.lit(role), F.lit(1), F.lit(None).cast("long"), F.col(dim.code).isNull())]
+    rows = reduce(DataFrame.unionAll, parts).groupBy("role").agg(
+        F.count_if(F.col("new") == 0).alias("members"), F.sum("new").alias("new"),
+        F.count_if("bare").alias("nulls"), F.coalesce(F.max("key"), F.lit(-1)).alias("max_key")).collect()
+    found = {r.role: Growth(r.members, r.new, r.nulls, r.max_key) for r in rows}
+    return {role: found.get(role, Growth(0, 0, 0, -1)) for role in pairs}
+
+
 def assign_surrogate_keys(new_members: DataFrame, existing: DataFrame, dim: Dimension,
                           window_max_rows: int = WINDOW_MAX_ROWS) -> DataFrame:
     """Give new members keys ``m + 1, m + 2, ...`` ordered by code then attributes.

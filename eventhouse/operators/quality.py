@@ -2,7 +2,8 @@
 
 Every check is computed as one aggregate per table (row count and null counts together),
 gathered into a small report DataFrame. Gates run all checks first, then fail once,
-naming every failed check.
+naming every failed check. A load that writes a table counts its rows while writing, so its gates
+read nothing again.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -58,24 +60,63 @@ def non_empty_report(checks: list[TableCheck]) -> DataFrame:
     return rows.select("table_role", "row_count", (F.col("row_count") > 0).alias("passed"))
 
 
-def gate(checks: list[TableCheck]) -> list:
-    """Run the null-key and non-empty checks together; raise if any failed.
+@dataclass(frozen=True)
+class TableProfile:
+    """What the gates judge a table by: its rows, and the nulls in each of its key columns."""
 
-    Null checks are reported all at once. Of the row-count checks, the first empty table
-    in the given order stops the load (an empty table passes its null checks).
-    """
-    rows = table_profiles(checks).collect()
-    nulls = [r for r in rows if r["column_name"] is not None and r["null_count"] != 0]
+    role: str
+    rows: int
+    nulls: dict
+
+
+def require_good(profiles: list[TableProfile]) -> None:
+    """Stop the load if a key column holds nulls, naming all of them, or else at the first empty table."""
+    nulls = [f"{p.role}.{column} ({n} null)" for p in profiles for column, n in p.nulls.items() if n]
     if nulls:
-        names = ", ".join(f"{r['table_role']}.{r['column_name']} ({r['null_count']} null)" for r in nulls)
-        raise DataQualityError(f"null keys: {names}")
-    counts = {}
-    for r in rows:
-        counts[r["table_role"]] = r["row_count"]
-    for c in checks:
-        if counts.get(c.role, 0) == 0:
-            raise DataQualityError(f"empty table: {c.role}")
-    return rows
+        raise DataQualityError(f"null keys: {', '.join(nulls)}")
+    for p in profiles:
+        if not p.rows:
+            raise DataQualityError(f"empty table: {p.role}")
+
+
+def profiles_of(checks: list[TableCheck]) -> list[TableProfile]:
+    """Counts of tables as they are stored, in one job."""
+    found = {c.role: TableProfile(c.role, 0, {}) for c in checks}
+    for r in table_profiles(checks).collect():
+        nulls = found[r["table_role"]].nulls
+        if r["column_name"] is not None:
+            nulls[r["column_name"]] = r["null_count"]
+        found[r["table_role"]] = TableProfile(r["table_role"], r["row_count"], nulls)
+    return list(found.values())
+
+
+def gate(checks: list[TableCheck]) -> None:
+    """:func:`require_good` for stored tables."""
+    require_good(profiles_of(checks))
+
+
+class CountedWrite:
+    """Counts rows and null keys of a table while a job writes it.
+
+    Spark may count a row twice when it repeats a lost task. That never turns zero into more, or more into zero,
+    which is all that the gates ask.
+    """
+
+    def __init__(self, role: str, rows: DataFrame, key_columns: tuple):
+        self.role, self.key_columns, self._counts = role, key_columns, Observation()
+        self.rows = rows.observe(self._counts, F.count(F.lit(1)).alias("rows"),
+                                 *(F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in key_columns))
+
+    def profile(self, stored: DataFrame) -> TableProfile:
+        """The counts, once :attr:`rows` has been written.
+
+        Spark leaves the counting step out where it finds early that there are no rows; then ``stored`` is counted.
+        """
+        try:
+            counts = self._counts.get
+        except Py4JJavaError:
+            return profiles_of([TableCheck(self.role, stored, self.key_columns)])[0]
+        return TableProfile(self.role, counts["rows"], {c: counts[f"null_{c}"] for c in self.key_columns})
 
 
 @dataclass(frozen=True)

@@ -66,18 +66,20 @@ def staging_rows(inputs: RawInputs, start=None, end=None) -> DataFrame:
     return joins.enrich_with_lookups(filled_rows(inputs, start, end), inputs.lookups)
 
 
-def late_staging_rows(inputs: RawInputs, start, end) -> DataFrame:
-    """Staging rows of mentions whose event was exported on earlier days only.
+def late_staging_rows(inputs: RawInputs, start, end, exported_since=None) -> DataFrame:
+    """Staging rows of mentions of ``[start, end)`` whose event was exported on earlier days only.
 
-    They pair with the event's rows of the latest such day and count for the day of the mention.
+    They pair with the event's rows of the latest such day and count for the day of the mention. Exports count
+    from ``exported_since`` on, or else from ``start``.
     """
     event, day = "globaleventid", schemas.BATCH_DATE
-    exported = raw.readable_exports(inputs.exports, start, end).select(event, day).distinct()
+    since = exported_since or start
+    exported = raw.readable_exports(inputs.exports, since, end).select(event, day).distinct()
     mentions = mention_rows(inputs, start, end)
     unmatched = mentions.select(event, day).distinct().join(exported, [event, day], "left_anti")
     latest = (unmatched.withColumnRenamed(day, "_mentioned").join(exported, [event])
               .where(F.col(day) < F.col("_mentioned")).groupBy(event, "_mentioned").agg(F.max(day).alias(day)))
-    events = (clean_event_rows(inputs, start, end).join(latest, [event, day])
+    events = (clean_event_rows(inputs, since, end).join(latest, [event, day])
               .drop(day).withColumnRenamed("_mentioned", day))
     pairs = joins.join_event_mentions(events, mentions)
     return joins.enrich_with_lookups(cleansing.fill_unknown(cleansing.carried_rows(pairs)), inputs.lookups)

@@ -5,6 +5,10 @@ fact are partitioned by ``batch_date``; a load replaces only the partitions of t
 it covers, so re-running a range, or resuming after a stop, leaves the tables as one
 uninterrupted run would. Dimensions are insert-only and written before the fact, and
 the fact is written only after every gate has passed.
+
+Two tables read under one name are stored in parts, so that each load replaces only its own. The staged
+dimensions are the distinct members of all days in ``staged_members``. The fact is the daily loads' rows and
+those of mentions that came days later, ``late_fact``.
 """
 
 from __future__ import annotations
@@ -19,9 +23,10 @@ from eventhouse import model, schemas
 from eventhouse.operators import dimensions as D
 from eventhouse.operators import joins
 from eventhouse.operators.facts import generate_calendar, typed_fact_projection
-from eventhouse.operators.quality import TableCheck, gate
+from eventhouse.operators.quality import (CountedWrite, DataQualityError, TableCheck, TableProfile, profiles_of,
+                                          require_good)
 from eventhouse.plans.staging import RawInputs, check_days, late_staging_rows, staging_rows
-from eventhouse.sources.files import days, list_files, path_exists
+from eventhouse.sources.files import days, matching_files, path_exists
 
 BD = T.StructField(schemas.BATCH_DATE, T.DateType())
 
@@ -45,13 +50,23 @@ for _d in model.FACT_KEY_ORDER:
     TABLE_SCHEMAS[f"staged_{_d.role}"] = schemas.strings(list(_d.fields))
     TABLE_SCHEMAS[f"{_d.role}_dim"] = _dim_schema(_d)
 
-PARTITIONED = ("staging", "staged_fact", "fact")
+LOOKUP_COLUMNS = [column for dim in model.FACT_KEY_ORDER for column in dim.fields]
+CODES = tuple(dim.code for dim in model.FACT_KEY_ORDER)
+TABLE_SCHEMAS["staged_members"] = _with_batch_date(schemas.strings(LOOKUP_COLUMNS))
+TABLE_SCHEMAS["late_staging"] = TABLE_SCHEMAS["staging"]
+TABLE_SCHEMAS["daily_fact"] = TABLE_SCHEMAS["late_fact"] = TABLE_SCHEMAS["fact"]
+TABLE_SCHEMAS["journal"] = T.StructType([BD, T.StructField("stage", T.StringType())])
+
+PARTITIONED = ("staging", "staged_members", "staged_fact", "late_staging", "daily_fact", "late_fact")
 
-# The tables by the namespace under which SQL text names them.
+# The stored tables by the namespace under which SQL text names them; views give the tables made of parts.
 NAMESPACES = {
-    "staging": ["staging", *(f"staged_{d.role}" for d in model.FACT_KEY_ORDER), "staged_fact"],
-    "production": [*(f"{d.role}_dim" for d in model.FACT_KEY_ORDER), "calendar", "fact"],
+    "staging": ["staging", "staged_members", "staged_fact", "late_staging"],
+    "production": [*(f"{d.role}_dim" for d in model.FACT_KEY_ORDER), "calendar", "daily_fact", "late_fact", "journal"],
 }
+VIEWS = {f"staging.staged_{d.role}": f"SELECT DISTINCT {', '.join(d.fields)} FROM staging.staged_members"
+         for d in model.FACT_KEY_ORDER} | {
+    "production.fact": "SELECT * FROM production.daily_fact UNION ALL SELECT * FROM production.late_fact"}
 
 # Default spans of the shipped data: two months of batch dates, a calendar to early June.
 DEFAULT_START = dt.date(2025, 1, 1)
@@ -78,6 +93,12 @@ class Warehouse:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def read(self, name: str) -> DataFrame:
+        if name == "fact":
+            daily = self.read("daily_fact")
+            return daily.unionByName(self.read("late_fact")) if self.exists("late_fact") else daily
+        for dim in model.FACT_KEY_ORDER:
+            if name == f"staged_{dim.role}":
+                return D.distinct_dimension_members(self.read("staged_members"), dim)
         schema = TABLE_SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
@@ -108,16 +129,23 @@ class Warehouse:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(schemas.BATCH_DATE).parquet(self.path(name)))
 
-    def date_files(self, name: str, day) -> set[str]:
-        folder = f"{self.path(name)}/{schemas.BATCH_DATE}={day}"
-        return set(list_files(self.spark, folder)) if path_exists(self.spark, folder) else set()
+    def date_files(self, name: str, batch_dates) -> dict:
+        """The files of each batch date, listed together."""
+        found = {str(day): set() for day in batch_dates}
+        folders = ",".join(f"{schemas.BATCH_DATE}={day}" for day in found)
+        for file in matching_files(self.spark, f"{self.path(name)}/{{{folders}}}/*"):
+            found[file.rsplit("/", 2)[-2].split("=")[1]].add(file)
+        return found
 
     def replace_dates(self, name: str, df: DataFrame, batch_dates) -> None:
         """Make ``df`` all there is of ``batch_dates``, also where it has no rows for a date."""
-        before = {day: self.date_files(name, day) for day in batch_dates}
+        before = self.date_files(name, batch_dates)
         self.overwrite_partitions(name, df)
+        if not any(before.values()):
+            return
+        after = self.date_files(name, batch_dates)
         for day, files in before.items():
-            if files & self.date_files(name, day):
+            if files & after[day]:
                 # The date got no rows and kept its files; a static overwrite leaves its folder without any.
                 empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(schemas.BATCH_DATE)
                 empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
@@ -137,6 +165,8 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
                 self.spark.sql(f"CREATE TABLE {namespace}.{name} ({columns}) USING parquet {parts} "
                                f"LOCATION '{self.path(name)}'")
+        for name, query in VIEWS.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))
@@ -145,44 +175,47 @@ class Warehouse:
         return {d.role: self.read(f"{d.role}_dim") for d in model.FACT_KEY_ORDER}
 
 
-def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False, checked_days: list | None = None) -> list:
-    """Write staging partitions for every batch date of ``[start, end)``; return the dates.
+def write_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False,
+                  checked_days: list | None = None) -> tuple[list, TableProfile]:
+    """Write staging partitions for every batch date of ``[start, end)``; return the dates and the rows' counts.
 
     A day without export or mention files fails the run before anything is written,
-    unless ``skip_missing`` is set. ``checked_days`` passes days already checked.
+    unless ``skip_missing`` is set. ``checked_days`` passes days already checked, and only those are written.
     """
     loaded = checked_days if checked_days is not None else check_days(inputs, start, end, skip_missing)
     rows = staging_rows(inputs, start, end)
-    if skip_missing:
+    if skip_missing or checked_days is not None:
         rows = rows.where(F.col(schemas.BATCH_DATE).isin(loaded))
-    wh.replace_dates("staging", rows, loaded)
-    return loaded
+    counted = CountedWrite("staging", rows, CODES)
+    wh.replace_dates("staging", counted.rows, loaded)
+    return loaded, counted.profile(wh.read_dates("staging", loaded))
+
 
+def load_staging(inputs: RawInputs, wh: Warehouse, start, end, skip_missing: bool = False) -> list:
+    """:func:`write_staging` alone, without any gate; return the dates."""
+    return write_staging(inputs, wh, start, end, skip_missing)[0]
 
-def staged_table_checks(wh: Warehouse, batch_dates=None) -> list[TableCheck]:
-    """Checks of the staged tables; of the staged fact, only ``batch_dates`` if given."""
+
+def staged_table_checks(wh: Warehouse) -> list[TableCheck]:
     checks = [TableCheck(f"staged_{d.role}", wh.read(f"staged_{d.role}"), (d.code,))
               for d in model.FACT_KEY_ORDER]
-    fact = wh.read("staged_fact") if batch_dates is None else wh.read_dates("staged_fact", batch_dates)
-    return checks + [TableCheck("staged_fact", fact, ("globaleventid",))]
+    return checks + [TableCheck("staged_fact", wh.read("staged_fact"), ("globaleventid",))]
 
 
-def load_staging_star(wh: Warehouse, batch_dates) -> None:
-    """Gate staging, derive the four staged dimensions and the typed staged fact, gate them.
+def load_staging_star(wh: Warehouse, batch_dates, staging_profile: TableProfile | None = None) -> None:
+    """Gate staging, derive the staged dimensions' members and the typed staged fact of ``batch_dates``, gate them.
 
-    Works on the staging partitions of ``batch_dates``. The staged dimensions then hold their members;
-    the staged fact keeps its rows of other dates.
+    Members and facts of other dates stay, so the staged dimensions always cover all of staging.
     """
     staging = wh.read_dates("staging", batch_dates)
-    gate([TableCheck("staging", staging, ("relcd", "cntrycd", "actcd", "evntcd"))])
-    # All lookup columns together are few distinct rows, so staging is read once for the four dimensions.
-    lookup_columns = [column for dim in model.FACT_KEY_ORDER for column in dim.fields]
-    combinations = staging.select(*lookup_columns).distinct().persist()
-    for dim in model.FACT_KEY_ORDER:
-        wh.replace(f"staged_{dim.role}", D.distinct_dimension_members(combinations, dim))
-    combinations.unpersist()
-    wh.replace_dates("staged_fact", typed_fact_projection(staging), batch_dates)
-    gate(staged_table_checks(wh, batch_dates))
+    require_good([staging_profile] if staging_profile else profiles_of([TableCheck("staging", staging, CODES)]))
+    # All lookup columns together are few distinct rows, so one pass gives the members of all four dimensions.
+    members = CountedWrite("staged_members", staging.select(*LOOKUP_COLUMNS, schemas.BATCH_DATE).distinct(), CODES)
+    wh.replace_dates("staged_members", members.rows, batch_dates)
+    fact = CountedWrite("staged_fact", typed_fact_projection(staging), ("globaleventid",))
+    wh.replace_dates("staged_fact", fact.rows, batch_dates)
+    require_good([members.profile(wh.read_dates("staged_members", batch_dates)),
+                  fact.profile(wh.read_dates("staged_fact", batch_dates))])
 
 
 def production_table_checks(wh: Warehouse) -> list[TableCheck]:
@@ -191,34 +224,46 @@ def production_table_checks(wh: Warehouse) -> list[TableCheck]:
     return checks + [TableCheck("calendar", wh.read("calendar"), ("datekey",))]
 
 
-def seeded_dimension(wh: Warehouse, dim: model.Dimension, seeds: dict[str, DataFrame]) -> DataFrame:
-    """The dimension as it stands; one that doesn't exist yet starts from its seed, or empty."""
+def starting_dimension(wh: Warehouse, dim: model.Dimension, seeds: dict[str, DataFrame]) -> DataFrame:
+    """The dimension as stored; one that doesn't exist yet starts from its seed, or empty."""
     name = f"{dim.role}_dim"
-    if not wh.seeded(name):
-        seed = seeds.get(dim.role)
-        if seed is None:
-            seed = wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
-        wh.replace(name, seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields)))
-    return wh.read(name)
+    seed = None if wh.seeded(name) else seeds.get(dim.role)
+    if seed is None:
+        return wh.read(name) if wh.seeded(name) else wh.spark.createDataFrame([], TABLE_SCHEMAS[name])
+    return seed.select(*(F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields))
+
 
+def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame], members: DataFrame) -> None:
+    """Insert-only load of the four dimensions from rows with all lookup columns, behind their gates.
 
-def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame], staged: dict[str, DataFrame] | None = None) -> None:
-    """Insert-only load of the four dimensions from the staged ones, or from ``staged`` by role."""
+    One job counts what is new and finds the largest keys. Then only dimensions that grow are written: by
+    appending, or whole when they are new.
+    """
+    pairs = {}
     for dim in model.FACT_KEY_ORDER:
-        existing = seeded_dimension(wh, dim, seeds)
-        members = staged[dim.role] if staged else wh.read(f"staged_{dim.role}")
-        new = D.anti_join_new_members(members, existing, dim)
-        if not new.isEmpty():
-            # One write job: the keyed rows are computed from the files listed before it
-            # started, so the new files it commits are never read back into the same load.
-            wh.append(f"{dim.role}_dim", D.assign_surrogate_keys(new, existing, dim))
+        existing = starting_dimension(wh, dim, seeds)
+        pairs[dim.role] = (existing, D.anti_join_new_members(D.distinct_dimension_members(members, dim), existing, dim))
+    growth = D.measure_growth(pairs, model.DIMENSIONS)
+    require_good([TableProfile(f"{role}_dim", g.members + g.new, {model.DIMENSIONS[role].code: g.nulls})
+                  for role, g in growth.items()])
+    for role, (existing, new) in pairs.items():
+        dim, g, name = model.DIMENSIONS[role], growth[role], f"{role}_dim"
+        keyed = D.number_rows_from(new, g.new, dim.order, g.max_key + 1, dim.key).select(*dim.columns)
+        if not wh.seeded(name):
+            wh.replace(name, existing.unionByName(keyed))
+        elif g.new:
+            wh.append(name, keyed)
 
 
 def load_calendar_if_empty(wh: Warehouse, start, end) -> bool:
-    """Fill the calendar only when it has no rows; returns whether it was filled."""
-    if not wh.read("calendar").isEmpty():
+    """Fill the calendar only when it has no rows, gate it, and return whether it was filled."""
+    [profile] = profiles_of([TableCheck("calendar", wh.read("calendar"), ("datekey",))])
+    if profile.rows:
+        require_good([profile])
         return False
-    wh.replace("calendar", generate_calendar(wh.spark, start, end))
+    calendar = CountedWrite("calendar", generate_calendar(wh.spark, start, end), ("datekey",))
+    wh.replace("calendar", calendar.rows)
+    require_good([calendar.profile(wh.read("calendar"))])
     return True
 
 
@@ -231,44 +276,59 @@ def keyed_fact(wh: Warehouse, staged_fact: DataFrame) -> DataFrame:
 def load_production_star(wh: Warehouse, seeds: dict[str, DataFrame], batch_dates,
                          calendar_start=CALENDAR_START, calendar_end=CALENDAR_END) -> None:
     """Extend dimensions, fill the calendar, gate them, then replace the fact rows of ``batch_dates``."""
-    extend_dimensions(wh, seeds)
+    extend_dimensions(wh, seeds, wh.read_dates("staged_members", batch_dates))
     load_calendar_if_empty(wh, calendar_start, calendar_end)
-    gate(production_table_checks(wh))
-    wh.replace_dates("fact", keyed_fact(wh, wh.read_dates("staged_fact", batch_dates)), batch_dates)
+    wh.replace_dates("daily_fact", keyed_fact(wh, wh.read_dates("staged_fact", batch_dates)), batch_dates)
 
 
 def load_warehouse_date_range(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                               calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
-                              skip_missing: bool = False,
-                              checked_days: list | None = None) -> list:
+                              skip_missing: bool = False) -> list:
     """Raw files to staging, the staged star and the production star, each behind its gates.
 
     If a gate fails the run stops and the fact keeps its previous contents. Running the
     same range again changes no table.
     """
-    loaded = load_staging(inputs, wh, start, end, skip_missing, checked_days)
-    if not loaded:
-        return loaded
-    load_staging_star(wh, loaded)
-    load_production_star(wh, inputs.seed_dimensions, loaded, calendar_start, calendar_end)
+    loaded, profile = write_staging(inputs, wh, start, end, skip_missing)
+    if loaded:
+        load_staging_star(wh, loaded, profile)
+        load_production_star(wh, inputs.seed_dimensions, loaded, calendar_start, calendar_end)
     return loaded
 
 
+STAGED, LOADED = "staged", "loaded"
+
+
+def _note(wh: Warehouse, batch_dates: list, stage: str) -> None:
+    rows = wh.spark.createDataFrame([(day, stage) for day in batch_dates], TABLE_SCHEMAS["journal"])
+    wh.append("journal", rows.coalesce(1))
+
+
 def replay_daily_loads(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
                        calendar_start=CALENDAR_START, calendar_end=CALENDAR_END,
                        skip_missing: bool = False) -> list:
-    """The daily schedule: one full load per batch date, in date order.
+    """The daily schedule: one production load per batch date, in date order; return the dates loaded now.
 
-    Dimensions grow day by day, so a member's key follows the day its code first
-    reached staging.
+    Dimensions grow day by day, so a member's key follows the day its code first reached staging. A journal
+    keeps the finished days. After a stop, the days before it are complete, and the next run goes on with the
+    first unfinished day and gives the same keys. Staging has nothing to carry from day to day, so all waiting
+    days are staged together. A day without staging rows stops the schedule there.
     """
-    done = []
-    present = set(check_days(inputs, start, end, skip_missing))
-    for day in days(start, end):
-        done += load_warehouse_date_range(inputs, wh, day, day + dt.timedelta(days=1),
-                                          calendar_start, calendar_end, skip_missing,
-                                          checked_days=[day] if day in present else [])
-    return done
+    wanted = check_days(inputs, start, end, skip_missing)
+    finished = {(r.batch_date, r.stage) for r in wh.read("journal").distinct().collect()}  # two rows a day
+    waiting = [day for day in wanted if (day, LOADED) not in finished]
+    unstaged = [day for day in waiting if (day, STAGED) not in finished]
+    if unstaged:
+        _, profile = write_staging(inputs, wh, unstaged[0], unstaged[-1] + dt.timedelta(days=1), checked_days=unstaged)
+        load_staging_star(wh, unstaged, profile)
+        _note(wh, unstaged, STAGED)
+    staged = {r[0] for r in wh.read_dates("staged_members", waiting).select(schemas.BATCH_DATE).distinct().collect()}
+    for day in waiting:
+        if day not in staged:
+            raise DataQualityError(f"empty table: staging of {day}")
+        load_production_star(wh, inputs.seed_dimensions, [day], calendar_start, calendar_end)
+        _note(wh, [day], LOADED)
+    return waiting
 
 
 def reload_batch_date(inputs: RawInputs, wh: Warehouse, day,
@@ -280,21 +340,26 @@ def reload_batch_date(inputs: RawInputs, wh: Warehouse, day,
     """
     first = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
     return load_warehouse_date_range(inputs, wh, first, first + dt.timedelta(days=1),
-                                     calendar_start, calendar_end, False)
+                                     calendar_start, calendar_end)
 
 
-def load_late_mentions(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END) -> None:
-    """Add the mentions filed on a later day than their event to the facts of ``[start, end)``.
+def load_late_mentions(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
+                       exported_since=None) -> None:
+    """Add the mentions filed on ``[start, end)``, but on a later day than their event, to the fact.
 
-    The daily load pairs events with mentions of the same day only. The fact rows of the range are written anew
-    from the staged fact and the late rows, so running this again adds nothing.
+    The daily load pairs events with mentions of the same day only. Late rows have partitions of their own, so a
+    daily load that runs again keeps them, and running this again replaces them. ``exported_since`` is the first
+    day whose exports count, by default ``start``: with it, a new day costs one day's mentions.
     """
-    staging = late_staging_rows(inputs, start, end)
-    extend_dimensions(wh, inputs.seed_dimensions,
-                      {d.role: D.distinct_dimension_members(staging, d) for d in model.FACT_KEY_ORDER})
     loaded = days(start, end)
-    rows = wh.read_dates("staged_fact", loaded).unionByName(typed_fact_projection(staging))
-    wh.replace_dates("fact", keyed_fact(wh, rows), loaded)
+    counted = CountedWrite("late_staging", late_staging_rows(inputs, start, end, exported_since), CODES)
+    wh.replace_dates("late_staging", counted.rows, loaded)
+    staging = wh.read_dates("late_staging", loaded)
+    profile = counted.profile(staging)
+    require_good([TableProfile(profile.role, 1, profile.nulls)])  # a period without late mentions is fine
+    if profile.rows:
+        extend_dimensions(wh, inputs.seed_dimensions, staging)
+    wh.replace_dates("late_fact", keyed_fact(wh, typed_fact_projection(staging)), loaded)
 
 
 def first_day_members(staging: DataFrame, seed: DataFrame, dim: model.Dimension) -> DataFrame:
@@ -325,18 +390,20 @@ def replay_daily_loads_in_one_pass(inputs: RawInputs, wh: Warehouse, start=DEFAU
     every day's fact rows with the final dimensions gives the fact the daily loads write;
     each day's fact partition is written once.
     """
-    loaded = load_staging(inputs, wh, start, end, skip_missing)
+    loaded, profile = write_staging(inputs, wh, start, end, skip_missing)
     if not loaded:
         return loaded
-    load_staging_star(wh, loaded)
-    staging = wh.read_dates("staging", loaded)
+    load_staging_star(wh, loaded, profile)
+    members = wh.read_dates("staged_members", loaded)
     for dim in model.FACT_KEY_ORDER:
-        existing = seeded_dimension(wh, dim, inputs.seed_dimensions)
-        added = first_day_members(staging, existing, dim)
-        if not added.isEmpty():
-            keyed = D.number_rows(added, [schemas.BATCH_DATE, *dim.order], existing, dim.key)
-            wh.append(f"{dim.role}_dim", keyed.select(*dim.columns))
+        existing, name = starting_dimension(wh, dim, inputs.seed_dimensions), f"{dim.role}_dim"
+        added = first_day_members(members, existing, dim)
+        keyed = D.number_rows(added, [schemas.BATCH_DATE, *dim.order], existing, dim.key).select(*dim.columns)
+        if wh.seeded(name):
+            wh.append(name, keyed)
+        else:
+            wh.replace(name, existing.unionByName(keyed))
     load_calendar_if_empty(wh, calendar_start, calendar_end)
-    gate(production_table_checks(wh))
-    wh.replace_dates("fact", keyed_fact(wh, wh.read_dates("staged_fact", loaded)), loaded)
+    require_good(profiles_of(production_table_checks(wh)))
+    wh.replace_dates("daily_fact", keyed_fact(wh, wh.read_dates("staged_fact", loaded)), loaded)
     return loaded

@@ -34,6 +34,12 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isFile())
 
 
+def matching_files(spark: SparkSession, pattern: str) -> set[str]:
+    """Paths that match a glob, found in one call; an absent folder has none."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return {str(s.getPath().toString()) for s in fs.globStatus(hpath) or ()}
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     fs, src = _fs_and_path(spark, source)
     jvm = spark.sparkContext._jvm
