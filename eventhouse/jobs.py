@@ -21,18 +21,22 @@ from pyspark.sql import functions as F
 from eventhouse import model, schemas
 from eventhouse.operators import cleansing, dimensions, joins, quality
 from eventhouse.operators.facts import typed_fact_projection
-from eventhouse.plans import diagnostics, reports
+from eventhouse.plans import diagnostics, reports, trends
 from eventhouse.plans import warehouse as W
 from eventhouse.plans.staging import RawInputs, filled_rows, staging_rows
 from eventhouse.session import configure, new_folder
 from eventhouse.sinks import tables as table_sinks
 from eventhouse.sinks.tsv import read_tsv, write_tsv
 from eventhouse.sources import raw
+from eventhouse.sources.files import days
 
 SAMPLE_DAY = dt.date(2025, 1, 20)
 REPORT_YEAR, REPORT_MONTH = 2025, 1
 REPORT_CONTINENT = "Europe"
 PERIOD_A, PERIOD_B = (2025, 1), (2025, 2)
+NEW_PLACES_FROM = dt.date(2025, 2, 1)
+REACH_PERIODS = [(dt.date(2025, 1, 1), dt.date(2025, 1, 31)), (dt.date(2025, 1, 18), dt.date(2025, 2, 14)),
+                 (dt.date(2025, 1, 1), dt.date(2025, 2, 28))]
 
 _loaded: dict = {}
 
@@ -369,6 +373,52 @@ def approx_distinct_sources_by_country(spark: SparkSession, tables_dir: str) ->
     return diagnostics.approx_distinct_sources_by_country(loaded_warehouse(spark, tables_dir).read("staging"))
 
 
+# ---- trends -----------------------------------------------------------------------------
+
+def _placed_star(spark, tables_dir):
+    fact, location, _, calendar = _star(spark, tables_dir)
+    return fact, location, calendar
+
+
+def event_counts_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.event_counts_by_level(*_placed_star(spark, tables_dir))
+
+
+def rolling_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.rolling_stability(*_placed_star(spark, tables_dir))
+
+
+def stability_by_place_at_the_time(spark: SparkSession, tables_dir: str,
+                                   valid_from: dt.date = NEW_PLACES_FROM) -> DataFrame:
+    """Record the current country lookup as valid from a day on, then report each month by the places of its time."""
+    wh = loaded_warehouse(spark, tables_dir)
+    trends.record_locations(wh, raw.RawTables(spark, tables_dir).country_codes, valid_from)
+    return trends.stability_by_place_at_the_time(wh.read("fact"), trends.location_history(wh), wh.read("calendar"))
+
+
+def coverage_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return trends.coverage_bursts(raw.RawTables(spark, tables_dir).mentions)
+
+
+def outlet_reach_by_period(spark: SparkSession, tables_dir: str, periods: list = REACH_PERIODS) -> DataFrame:
+    """Summarise every day's mentions once, then answer overlapping periods from the summaries."""
+    wh = loaded_warehouse(spark, tables_dir)
+    trends.summarise_outlet_days(wh, raw.RawTables(spark, tables_dir).mentions, days(W.DEFAULT_START, W.DEFAULT_END))
+    return trends.outlet_reach_by_period(wh, periods)
+
+
+def coverage_by_outlet_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.coverage_by_outlet_origin(loaded_warehouse(spark, tables_dir).read("staging"),
+                                            raw.read_table(spark, tables_dir, "news_outlets"))
+
+
+def relations_between_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    tables = raw.RawTables(spark, tables_dir)
+    return trends.relations_between_countries(tables.exports, tables.country_codes)
+
+
 # ---- diagnostics ------------------------------------------------------------------------
 
 def unmatched_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -321,3 +321,73 @@ GROUP BY c.relcat, e.envtclsdesc"""
 FRESH_FACT_SQL = (WAREHOUSE_CTES.replace("WITH ex AS", "WITH no_dim AS (SELECT * FROM location_dim WHERE false), ex AS")
                   .replace("FROM location_dim d", "FROM no_dim d").replace("FROM location_dim\n", "FROM no_dim\n")
                   .replace("FROM location_dim)", "FROM no_dim)") + "SELECT * FROM fact")
+
+EVENT_COUNTS_BY_LEVEL_SQL = WAREHOUSE_CTES + """
+, dated AS (
+  SELECT *, date_trunc('month', date)::DATE AS month, date_trunc('year', date)::DATE AS year FROM star
+)
+SELECT CASE WHEN grouping(date) = 0 THEN 'day' WHEN grouping(month) = 0 THEN 'month' ELSE 'year' END AS period_level,
+       coalesce(date, month, year) AS period_start,
+       CASE WHEN grouping(cntrycd) = 0 THEN 'country' WHEN grouping(region) = 0 THEN 'region'
+            WHEN grouping(continent) = 0 THEN 'continent' ELSE 'world' END AS place_level,
+       continent, region, cntrycd, CAST(sum(evnt_cnt) AS BIGINT) AS event_count, count(DISTINCT globaleventid) AS events
+FROM dated GROUP BY GROUPING SETS (
+  (date, continent, region, cntrycd), (date, continent, region), (date, continent), (date),
+  (month, continent, region, cntrycd), (month, continent, region), (month, continent), (month),
+  (year, continent, region, cntrycd), (year, continent, region), (year, continent), (year))"""
+
+ROLLING_STABILITY_SQL = WAREHOUSE_CTES + f"""
+, dates AS (
+  SELECT cntrycd, unnest(generate_series(min(date)::TIMESTAMP, max(date)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS date
+  FROM star GROUP BY cntrycd
+)
+SELECT d.cntrycd, d.date,
+       {_mean("sum(CAST(s.goldstein_scale * 10 AS BIGINT)) FILTER (WHERE s.date > d.date - 7)",
+              "nullif(count(s.date) FILTER (WHERE s.date > d.date - 7), 0)")} AS avg_7d,
+       count(s.date) FILTER (WHERE s.date > d.date - 7) AS rows_7d,
+       {_mean("sum(CAST(s.goldstein_scale * 10 AS BIGINT))", "nullif(count(s.date), 0)")} AS avg_28d, count(s.date) AS rows_28d
+FROM dates d LEFT JOIN star s ON s.cntrycd = d.cntrycd AND s.date <= d.date AND s.date > d.date - 28
+GROUP BY d.cntrycd, d.date"""
+
+STABILITY_BY_PLACE_AT_THE_TIME_SQL = WAREHOUSE_CTES + f"""
+, placed AS (
+  SELECT s.calendaryear, s.calendarmonth, s.goldstein_scale,
+         CASE WHEN s.date < DATE '2025-02-01' THEN s.continent ELSE c.continent END AS continent,
+         CASE WHEN s.date < DATE '2025-02-01' THEN s.region ELSE c.region END AS region
+  FROM star s JOIN country_codes c ON s.cntrycd = c.cntrycd
+)
+SELECT calendaryear, calendarmonth, continent, region,
+       {_mean("sum(CAST(goldstein_scale * 10 AS BIGINT))", "count(*)")} AS avg_goldstein, count(*) AS event_count
+FROM placed GROUP BY ALL"""
+
+COVERAGE_BURSTS_SQL = WAREHOUSE_CTES + """
+, timed AS (
+  SELECT globaleventid, lower(newsource) AS outlet, try_strptime(substr(source_file, 1, 14), '%Y%m%d%H%M%S') AS time
+  FROM me WHERE batch_date IS NOT NULL
+), marked AS (
+  SELECT *, time > lag(time) OVER (PARTITION BY globaleventid ORDER BY time) + INTERVAL 6 HOUR AS later
+  FROM timed WHERE time IS NOT NULL
+), numbered AS (
+  SELECT *, sum(coalesce(later, false)::INT) OVER (PARTITION BY globaleventid ORDER BY time
+                                                   RANGE UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT globaleventid, min(time) AS burst_start, max(time) AS burst_end, count(*) AS mention_rows,
+       count(DISTINCT outlet) AS outlets
+FROM numbered GROUP BY globaleventid, burst"""
+
+COVERAGE_BY_OUTLET_ORIGIN_SQL = WAREHOUSE_CTES + f"""
+SELECT s.cntrycd, coalesce(o.outlet_cntrycd, 'UNKWN') AS outlet_cntrycd, coalesce(o.outlet_lang, 'UNKWN') AS outlet_lang,
+       count(*) AS mention_rows, count(DISTINCT s.globaleventid) AS events,
+       {_mean("sum(CAST(CAST(s.goldsteinscale AS DECIMAL(3, 1)) * 10 AS BIGINT))", "count(*)")} AS avg_goldstein
+FROM staging s LEFT JOIN news_outlets o ON lower(s.newsource) = o.outlet GROUP BY ALL"""
+
+RELATIONS_BETWEEN_COUNTRIES_SQL = WAREHOUSE_CTES + f"""
+, pairs AS (
+  SELECT DISTINCT month, cntrycd AS actor_cntrycd, actor2countrycode AS target_cntrycd, globaleventid,
+         CAST(CAST(goldsteinscale AS DECIMAL(3, 1)) * 10 AS BIGINT) AS tenths
+  FROM ex WHERE batch_date IS NOT NULL AND cntrycd <> actor2countrycode
+    AND cntrycd IN (SELECT cntrycd FROM country_codes) AND actor2countrycode IN (SELECT cntrycd FROM country_codes)
+)
+SELECT month, actor_cntrycd, target_cntrycd, count(DISTINCT globaleventid) AS events,
+       {_mean("sum(tenths)", "count(*)")} AS avg_goldstein
+FROM pairs GROUP BY ALL"""

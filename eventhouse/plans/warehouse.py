@@ -56,8 +56,12 @@ TABLE_SCHEMAS["staged_members"] = _with_batch_date(schemas.strings(LOOKUP_COLUMN
 TABLE_SCHEMAS["late_staging"] = TABLE_SCHEMAS["staging"]
 TABLE_SCHEMAS["daily_fact"] = TABLE_SCHEMAS["late_fact"] = TABLE_SCHEMAS["fact"]
 TABLE_SCHEMAS["journal"] = T.StructType([BD, T.StructField("stage", T.StringType())])
+TABLE_SCHEMAS["location_versions"] = T.StructType([*_dim_schema(model.LOCATION), T.StructField("valid_from", T.DateType())])
+TABLE_SCHEMAS["outlet_days"] = T.StructType([
+    T.StructField("outlet", T.StringType()), T.StructField("mention_rows", T.LongType()),
+    T.StructField("events", T.BinaryType()), BD])
 
-PARTITIONED = ("staging", "staged_members", "staged_fact", "late_staging", "daily_fact", "late_fact")
+PARTITIONED = ("staging", "staged_members", "staged_fact", "late_staging", "daily_fact", "late_fact", "outlet_days")
 
 # The stored tables by the namespace under which SQL text names them; views give the tables made of parts.
 NAMESPACES = {

@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 from eventhouse.sinks.tsv import read_tsv
 
 
-def table_replace(df: DataFrame, path: str) -> None:
-    """Empty the table at ``path`` and refill it with ``df``'s rows.
+def table_replace(df: DataFrame, name: str, folder: str) -> None:
+    """Empty the table called ``name`` and refill it with ``df``'s rows, which may come from the table itself.
 
-    ``df`` must not read from ``path`` itself; Spark refuses to overwrite a table it reads.
+    The rows are written to the new ``folder`` first. Then the name moves there, so that a stop at any moment leaves
+    the old table or the new one, whole. The old files stay where they are, for readers that still use them.
     """
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    df.write.parquet(folder)
+    df.sparkSession.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
 
 
 def table_append(spark: SparkSession, df: DataFrame, path: str, columns: list[str]) -> None:

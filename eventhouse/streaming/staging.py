@@ -1,11 +1,9 @@
-"""Staging built continuously from export and mention files as they arrive.
-
-Both raw inputs are file streams of rows that keep their file name in ``source_file``.
-Each side is cleaned exactly as in the batch job, then the two streams are joined on
-event id and batch date; the batch date is also the streams' event time. The join
-keeps its state unless a watermark says after how many days files can no longer arrive. The
-four lookups are static and broadcast. The Parquet sink and the checkpoint make the
-output exactly-once across stops and restarts.
+"""Staging built continuously from export and mention files as they arrive, in any order.
+
+One stream reads both folders. The rows of each micro-batch are stored by day; then its events meet all mentions
+stored for their day, and its mentions the events that were stored before. So each pair is found once, in the
+micro-batch that brings its second half. The stream itself keeps no state, however late a file comes. All
+writes replace partitions that carry the micro-batch's number, so a batch repeated after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -21,12 +19,9 @@ from eventhouse.sources import raw
 RAW_EXPORT_SCHEMA = schemas.strings(schemas.EVENT_FIELDS + [schemas.SOURCE_FILE])
 RAW_MENTION_SCHEMA = schemas.strings(schemas.MENTION_FIELDS + [schemas.SOURCE_FILE])
 
-EVENT_TIME = "_batch_ts"
-
-
-def _with_event_time(df: DataFrame, delay: str | None) -> DataFrame:
-    out = df.withColumn(EVENT_TIME, F.col(schemas.BATCH_DATE).cast(T.TimestampType()))
-    return out.withWatermark(EVENT_TIME, delay) if delay else out
+ARRIVAL = "arrival"   # number of the micro-batch that brought a row
+MENTION_COLUMNS = ["globaleventid", "newsource", "evntname"]
+EVENT_COLUMNS = ["globaleventid", *(c for c in schemas.CARRIED_FIELDS if c not in MENTION_COLUMNS)]
 
 
 def raw_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,31 +31,53 @@ def raw_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger:
     return reader.parquet(folder)
 
 
-def staging_stream(exports: DataFrame, mentions: DataFrame, lookups: dict,
-                   watermark_delay: str | None = None) -> DataFrame:
-    """Streaming staging rows from streaming raw exports and mentions.
+def arriving_rows(exports: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Cleaned events and readable mentions as one stream: the day, and either ``event`` or ``mention``."""
+    events = cleansing.clean_events(raw.readable_exports(exports)).select(
+        F.lit("event").alias("kind"), schemas.BATCH_DATE, F.struct(*EVENT_COLUMNS).alias("event"))
+    named = raw.readable_mentions(mentions).select(
+        F.lit("mention").alias("kind"), schemas.BATCH_DATE, F.struct(*MENTION_COLUMNS).alias("mention"))
+    return events.unionByName(named, allowMissingColumns=True)
+
+
+def _replace_arrival(rows: DataFrame, folder: str, batch_id: int) -> None:
+    (rows.withColumn(ARRIVAL, F.lit(batch_id).cast("long")).hint("rebalance", schemas.BATCH_DATE)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(schemas.BATCH_DATE, ARRIVAL).parquet(folder))
+
+
+def stage_arrivals(lookups: dict, table: str, store: str):
+    """Stores a micro-batch and appends the staging rows that it completes."""
+    columns = {"event": EVENT_COLUMNS, "mention": MENTION_COLUMNS}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, stored = batch.sparkSession, {}
+        for kind, names in columns.items():
+            folder = f"{store}/{kind}s"
+            _replace_arrival(batch.where(F.col("kind") == kind).select(schemas.BATCH_DATE, f"{kind}.*"), folder, batch_id)
+            schema = T.StructType([*schemas.strings(names), T.StructField(schemas.BATCH_DATE, T.DateType()),
+                                   T.StructField(ARRIVAL, T.LongType())])
+            stored[kind] = spark.read.schema(schema).parquet(folder)
+        here = F.col(ARRIVAL) == batch_id
+        touched = [r[0] for r in stored["event"].where(here).select(schemas.BATCH_DATE).union(
+            stored["mention"].where(here).select(schemas.BATCH_DATE)).distinct().collect()]  # a row for each day
+        events, mentions = (stored[k].where(F.col(schemas.BATCH_DATE).isin(touched)) for k in ("event", "mention"))
+        pairs = [joins.join_event_mentions(events.where(e).drop(ARRIVAL), mentions.where(m).drop(ARRIVAL))
+                 for e, m in ((here, F.col(ARRIVAL) <= batch_id), (F.col(ARRIVAL) < batch_id, here))]
+        filled = cleansing.fill_unknown(cleansing.carried_rows(pairs[0].unionByName(pairs[1])))
+        _replace_arrival(joins.enrich_with_lookups(filled, lookups), table, batch_id)
+
+    return write
+
+
+def run_staging_stream(spark: SparkSession, exports_dir: str, mentions_dir: str, lookups: dict, table: str, store: str,
+                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Process every landed file not yet consumed, append staging rows to ``table``, then stop.
 
-    By default files may land in any order and still meet their partners, and the join state grows
-    with the input. ``watermark_delay`` bounds that state, but drops rows of files that land later.
+    ``store`` is the folder for the arrived rows. ``table`` is partitioned by day and arrival.
     """
-    events = _with_event_time(cleansing.clean_events(raw.readable_exports(exports)), watermark_delay)
-    ments = _with_event_time(raw.readable_mentions(mentions).select(
-        "globaleventid", schemas.BATCH_DATE, "newsource", "evntname"), watermark_delay)
-    pairs = events.join(ments, ["globaleventid", schemas.BATCH_DATE, EVENT_TIME])
-    filled = cleansing.fill_unknown(cleansing.carried_rows(pairs))
-    return joins.enrich_with_lookups(filled, lookups)
-
-
-def run_staging_stream(spark: SparkSession, exports_dir: str, mentions_dir: str, lookups: dict,
-                       table: str, checkpoint: str, watermark_delay: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Process every landed file not yet consumed, append staging rows, then stop."""
-    rows = staging_stream(raw_stream(spark, exports_dir, RAW_EXPORT_SCHEMA, max_files_per_trigger),
-                          raw_stream(spark, mentions_dir, RAW_MENTION_SCHEMA, max_files_per_trigger),
-                          lookups, watermark_delay)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .partitionBy(schemas.BATCH_DATE)
-             .trigger(availableNow=True)
-             .start(table))
+    rows = arriving_rows(raw_stream(spark, exports_dir, RAW_EXPORT_SCHEMA, max_files_per_trigger),
+                         raw_stream(spark, mentions_dir, RAW_MENTION_SCHEMA, max_files_per_trigger))
+    query = (rows.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(stage_arrivals(lookups, table, store)).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -10,7 +10,7 @@ from eventhouse import jobs
 from eventhouse.plans import reference_sql as R
 
 TABLES = ["event_exports", "event_mentions", "event_codes", "actor_codes", "country_codes", "religion_codes",
-          "location_dim"]
+          "location_dim", "news_outlets"]
 
 PAIRS = {
     "backfill_date_range": R.STAGING_SQL,
@@ -48,6 +48,12 @@ PAIRS = {
     "outlet_concentration": R.OUTLET_CONCENTRATION_SQL,
     "query_warehouse_by_name": R.EVENTS_BY_RELIGION_AND_CLASS_SQL,
     "reset_and_reload_warehouse": R.FRESH_FACT_SQL,
+    "event_counts_by_level": R.EVENT_COUNTS_BY_LEVEL_SQL,
+    "rolling_stability": R.ROLLING_STABILITY_SQL,
+    "stability_by_place_at_the_time": R.STABILITY_BY_PLACE_AT_THE_TIME_SQL,
+    "coverage_bursts": R.COVERAGE_BURSTS_SQL,
+    "coverage_by_outlet_origin": R.COVERAGE_BY_OUTLET_ORIGIN_SQL,
+    "relations_between_countries": R.RELATIONS_BETWEEN_COUNTRIES_SQL,
 }
 
 
