@@ -34,8 +34,7 @@ def anti_join_new_members(staged: DataFrame, existing: DataFrame, dim: Dimension
 
     A null code never matches, so it is always new; two variants of a new code both are.
     """
-    codes = existing.select(dim.code).distinct()
-    return staged.join(codes, [dim.code], "left_anti")
+    return staged.join(existing.select(dim.code), [dim.code], "left_anti")
 
 
 def max_key(existing: DataFrame, key: str) -> int:

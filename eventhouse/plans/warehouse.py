@@ -14,7 +14,9 @@ those of mentions that came days later, ``late_fact``.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -240,8 +242,8 @@ def starting_dimension(wh: Warehouse, dim: model.Dimension, seeds: dict[str, Dat
 def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame], members: DataFrame) -> None:
     """Insert-only load of the four dimensions from rows with all lookup columns, behind their gates.
 
-    One job counts what is new and finds the largest keys. Then only dimensions that grow are written: by
-    appending, or whole when they are new.
+    One job counts what is new and finds the largest keys. Then only dimensions that grow are written, side by
+    side: by appending, or whole when they are new.
     """
     pairs = {}
     for dim in model.FACT_KEY_ORDER:
@@ -250,14 +252,19 @@ def extend_dimensions(wh: Warehouse, seeds: dict[str, DataFrame], members: DataF
     growth = D.measure_growth(pairs, model.DIMENSIONS)
     require_good([TableProfile(f"{role}_dim", g.members + g.new, {model.DIMENSIONS[role].code: g.nulls})
                   for role, g in growth.items()])
-    for role, (existing, new) in pairs.items():
-        dim, g, name = model.DIMENSIONS[role], growth[role], f"{role}_dim"
+
+    def write(role: str) -> None:
+        (existing, new), dim, g, name = pairs[role], model.DIMENSIONS[role], growth[role], f"{role}_dim"
         keyed = D.number_rows_from(new, g.new, dim.order, g.max_key + 1, dim.key).select(*dim.columns)
         if not wh.seeded(name):
             wh.replace(name, existing.unionByName(keyed))
         elif g.new:
             wh.append(name, keyed)
 
+    with ThreadPoolExecutor(len(pairs)) as pool:
+        for done in [pool.submit(inheritable_thread_target(wh.spark)(write), role) for role in pairs]:
+            done.result()
+
 
 def load_calendar_if_empty(wh: Warehouse, start, end) -> bool:
     """Fill the calendar only when it has no rows, gate it, and return whether it was filled."""
@@ -304,8 +311,8 @@ STAGED, LOADED = "staged", "loaded"
 
 
 def _note(wh: Warehouse, batch_dates: list, stage: str) -> None:
-    rows = wh.spark.createDataFrame([(day, stage) for day in batch_dates], TABLE_SCHEMAS["journal"])
-    wh.append("journal", rows.coalesce(1))
+    noted = F.explode(F.array(*map(F.lit, batch_dates))).alias(schemas.BATCH_DATE)
+    wh.append("journal", wh.spark.range(1, numPartitions=1).select(noted, F.lit(stage).alias("stage")))
 
 
 def replay_daily_loads(inputs: RawInputs, wh: Warehouse, start=DEFAULT_START, end=DEFAULT_END,
