@@ -146,7 +146,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     rows = _minimizer_rows(docs)
     shared = rows.groupBy("minimizer").agg(F.count("*").alias("n")).where("n > 1").select("minimizer")
-    repeated = rows.join(shared, "minimizer").groupBy("key").agg(F.collect_set("minimizer").alias("repeated"))
+    repeated = written(rows.join(shared, "minimizer").groupBy("key").agg(F.collect_set("minimizer").alias("repeated")),
+                       "repeated-minimizers")
     segments = _segments(docs.join(repeated, "key")).withColumn("segment", F.xxhash64("minimizer", "words"))
     place = F.struct("doc_id", "key", "start")
     folder = new_folder(docs.sparkSession, "segments")
