@@ -6,7 +6,8 @@ The share of the template's words that end up aligned is its coverage. Licences
 words are told apart by phrases that the aligned stretch must, or must not, contain.
 
 A text is only aligned near a template's marker, words that no copy of the notice lacks. Line breaks,
-comment marks and other signs may stand between them. Spark looks for the markers in all whole texts. Defined results: null and empty texts have no notices; a notice that
+comment marks and other signs may stand between them. Spark looks for the markers in all whole texts. An SPDX line
+names its licences outright, so it is read as it stands. Defined results: null and empty texts have no notices; a notice that
 stands several times is reported once, where its coverage is highest; repeated rows each get their own,
 equal result; other columns are ignored.
 """
@@ -27,6 +28,8 @@ from eventhouse.llm.common import map_batches, table
 
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 MIN_COVERAGE = 0.8
+SPDX_LINE = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+() \t-]+)", re.I)
+SPDX_NAME = re.compile(r"(?:\b(with)\s+)?([a-z0-9][a-z0-9.+-]*)", re.I)
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,26 @@ def _gnu(license: str, name: str, version: str) -> list[Template]:
         License as published by the Free Software Foundation, either version {version} of the License, or (at your
         option) any later version.""",
         f"""This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
-        License version {version} as published by the Free Software Foundation.""")]
+        License version {version} as published by the Free Software Foundation.""",
+        f"GNU {name} License Version {version}, Copyright (C) Free Software Foundation, Inc.")]
+
+
+def _mozilla(version: str) -> list[Template]:
+    license = f"MPL-{version}"
+    return [Template(license, "mozilla public license", text, (told,)) for text, told in (
+        (f"""The contents of this file are subject to the Mozilla Public License Version {version} (the "License"); you may
+         not use this file except in compliance with the License.""", f"mozilla public license version {version}"),
+        (f"""This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}. If a copy of the MPL
+         was not distributed with this file, You can obtain one at""", f"mozilla public license v {version}"),
+        (f"Mozilla Public License Version {version} 1. Definitions", f"mozilla public license version {version}"))]
+
+
+def _free_documentation(version: str, published: str) -> list[Template]:
+    return [Template(f"GFDL-{version}", "free documentation license", text, (f"free documentation license version {version}",))
+            for text in (
+        f"""Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+        Documentation License, Version {version} or any later version published by the Free Software Foundation""",
+        f"GNU Free Documentation License Version {version}, {published}")]
 
 
 def _creative_commons(parts: str, name: str, version: str) -> list[Template]:
@@ -89,11 +111,21 @@ TEMPLATES = (
     *_apache("2.0"), *_apache("1.1"), *_apache("1.0"),
     Template("MIT", "mit license", "Released under the MIT License.", ("mit license",)),
     Template("MIT", "mit license", "Licensed under the MIT License.", ("mit license",)),
+    Template("MIT", "licensed under mit", "Licensed under MIT.", ("licensed under mit",)),
     Template("MIT", "permission is hereby granted", _MIT_GRANT + """, subject to the following conditions: The above
         copyright notice and this permission notice shall be included in all copies or substantial portions of the
         Software.""", ("subject to",)),
     Template("MIT-0", "permission is hereby granted", _MIT_GRANT + ". The software is provided as is",
              ("software is provided",), ("subject to",)),
+    Template("ISC", "permission to use", """Permission to use, copy, modify, and/or distribute this software for any purpose
+        with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in
+        all copies.""", ("with or without fee", "provided that")),
+    *_mozilla("1.0"), *_mozilla("1.1"), *_mozilla("2.0"),
+    *_free_documentation("1.1", "March 2000"), *_free_documentation("1.2", "November 2002"),
+    *_free_documentation("1.3", "3 November 2008"),
+    Template("CC0-1.0", "cc0", "Creative Commons Legal Code CC0 1.0 Universal", ("cc0 1.0 universal",)),
+    Template("CC0-1.0", "waived all copyright", """To the extent possible under law, the author has waived all copyright and
+        related or neighboring rights to this work.""", ("waived all copyright",)),
     Template("BSD-2-Clause", "redistribution and use", f"{_BSD_GRANT} {_BSD_DISCLAIMER}",
              ("binary form must reproduce", "software is provided"), ("endorse or promote", "advertising materials")),
     Template("BSD-3-Clause", "redistribution and use", f"{_BSD_GRANT} 3. {_BSD_NAMES}",
@@ -160,10 +192,21 @@ def _has(words: list[tuple[str, int, int]], phrases: tuple[str, ...], which: Cal
     return which(f" {phrase} " in joined for phrase in phrases)
 
 
+def spdx_licenses(text: str) -> dict[str, tuple[float, int, int]]:
+    """Licences that SPDX lines name, also several joined by AND or OR; exceptions after WITH are none."""
+    found: dict[str, tuple[float, int, int]] = {}
+    for line in SPDX_LINE.finditer(text):
+        for name in SPDX_NAME.finditer(line[1]):
+            license = re.sub(r"(-only|-or-later|\+)$", "", name[2].rstrip(".-"), flags=re.I)
+            if not name[1] and license.upper() not in ("AND", "OR", "WITH"):
+                found.setdefault(license, (1.0, line.start(), line.start(1) + name.end()))
+    return found
+
+
 def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict[str, tuple[float, int, int]]:
     """For each licence in ``text``: coverage, and start and end of the notice in code points."""
     lowered = re.sub("[A-Z]+", lambda m: m[0].lower(), text)  # keeps every character in its place
-    found: dict[str, tuple[float, int, int]] = {}
+    found = spdx_licenses(text)
     for template in templates:
         words = WORD.findall(template.text.lower())
         for marker in re.finditer(marker_pattern(template.marker), lowered):
@@ -187,7 +230,7 @@ def find_notices(text: str, templates: tuple[Template, ...] = TEMPLATES) -> dict
 
 def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
     """doc_id, license, coverage, start and end for each licence that a text states."""
-    marked = F.lower("text").rlike("|".join(sorted({marker_pattern(t.marker) for t in templates})))
+    marked = F.lower("text").rlike("|".join(sorted({"spdx-license-identifier", *(marker_pattern(t.marker) for t in templates)})))
 
     def work(batch):
         rows = [(i, license, *place) for i, text in enumerate(batch.column(1).to_pylist())

@@ -169,7 +169,10 @@ def fit(statistics: DataFrame, labels: DataFrame, max_good_loss: float = MAX_GOO
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     rows = statistics.join(good.where("good is not null"), "doc_id")
-    picked = (rows.where("good").orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(TREES * SAMPLE)
+    # A limit on the hash first, so that the tasks send the driver little more than the sample.
+    share = min(1.0, 1.2 * TREES * SAMPLE / max(1, rows.where("good").count()))
+    low = F.xxhash64("doc_id") <= min(2**63 - 1, int(share * 2**64) - 2**63)
+    picked = (rows.where("good").where(low).orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(TREES * SAMPLE)
               .select(*STATISTICS).toPandas())
     if picked.empty:
         return None

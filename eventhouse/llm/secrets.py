@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventhouse.llm.common import table, written
@@ -42,35 +42,26 @@ KINDS = (*BASE_KINDS, TOKEN_KIND)
 EXAMPLE_OWNERS = 3
 
 
-def _spans(order: int, kind: Kind, text: Column, found: Column, values: Column) -> Column:
-    """Spans of all matches: the text between matches, and the matches, add up to the positions."""
-    gaps = F.split(text, kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>")
-                     .alias("spans"))
-
-    def step(done, match):
-        begin = done["at"] + F.length(match["gap"])
-        end = begin + F.length(match["found"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end"),
-                        F.xxhash64(match["value"]).alias("value"))
-        keep = F.length(match["value"]) >= kind.min_value
-        return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
-
-    matches = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"), values.alias("value"))
-    return F.when(F.size(found) > 0, F.aggregate(matches, start, step, lambda done: done["spans"])).otherwise(F.array())
+def _matches(order: int, kind: Kind, text: Column, found: Column, values: Column) -> Column:
+    """For each match, the length of the text since the one before it, and its own: their running sum places it."""
+    gaps = F.slice(F.split(text, kind.pattern, -1), 1, F.size(found))
+    matches = F.arrays_zip(gaps.alias("gap"), found.alias("found"), values.alias("value"))
+    return F.when(F.size(found) > 0, F.transform(matches, lambda m, nth: F.struct(
+        F.lit(order).alias("kind"), nth.alias("nth"), F.length(m["gap"]).alias("gap"), F.length(m["found"]).alias("length"),
+        F.xxhash64(m["value"]).alias("value"), (F.length(m["value"]) >= kind.min_value).alias("valid"))
+    )).otherwise(F.array())
 
 
 def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
-    """Per row: doc_id, repository, owner and the sorted candidate spans of all kinds."""
+    """Per row: doc_id, repository, owner and the matches of all kinds, also those with too short a value."""
     rows = docs.select(docs["doc_id"], docs[repository].cast("string").alias("repository"),
                        docs[owner].cast("string").alias("owner"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     for i, kind in enumerate(KINDS):
         rows = rows.withColumn(f"found{i}", F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0)))
         rows = rows.withColumn(f"values{i}", F.when(F.size(f"found{i}") > 0, F.regexp_extract_all(
             "text", F.lit(kind.pattern), F.lit(kind.value_group))) if kind.value_group else F.col(f"found{i}"))
-    spans = [_spans(i, k, F.col("text"), F.col(f"found{i}"), F.col(f"values{i}")) for i, k in enumerate(KINDS)]
-    return rows.select("doc_id", "repository", "owner", F.sort_array(F.concat(*spans)).alias("spans"))
+    matches = [_matches(i, k, F.col("text"), F.col(f"found{i}"), F.col(f"values{i}")) for i, k in enumerate(KINDS)]
+    return rows.select("doc_id", "repository", "owner", F.concat(*matches).alias("matches"))
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -79,11 +70,30 @@ def ownership(found: DataFrame) -> DataFrame:
     Repeats within a repository, and then repositories of one owner, are folded before values meet,
     so a value that a third of the corpus has costs no more than its owners.
     """
-    each = found.select("repository", "owner", F.explode("spans.value").alias("value")).distinct()
+    each = found.select("repository", "owner", F.explode("matches.value").alias("value")).distinct()
     by_owner = each.groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     return by_owner.groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners"))
 
 
+def placed(matches: DataFrame) -> DataFrame:
+    """The valid matches with start, end, and whether a base span covers some of the same text.
+
+    All steps need the matches of a row together, so they are shuffled once. Each step is one pass in
+    order, so a text with very many matches takes time in proportion to them.
+    """
+    of_kind = Window.partitionBy("row", "kind").orderBy("nth")
+    end = F.sum(F.col("gap") + F.col("length")).over(of_kind)
+    spans = (matches.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
+             .where("valid"))
+    is_base = F.col("kind") < len(BASE_KINDS)
+    so_far = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    from_here = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.max(F.when(is_base, F.col("end"))).over(so_far)
+    following = F.min(F.when(is_base, F.col("start"))).over(from_here)
+    covered = F.coalesce(reached > F.col("start"), F.lit(False)) | F.coalesce(following < F.col("end"), F.lit(False))
+    return spans.withColumn("covered", covered)
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*[F.lit(k.name) for k in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
@@ -104,22 +114,17 @@ def scan(docs: DataFrame, repository: str = "doc_id", owner: str = "source") ->
     token = len(BASE_KINDS)
     numbered = candidates(docs, repository, owner).withColumn("row", F.monotonically_increasing_id())
     found = written(numbered, "secret-candidates")  # fixes the row numbers
-    each = found.select("row", F.explode("spans").alias("span"))
-    owners = each.join(ownership(found), each["span.value"] == F.col("value")).select("row", "span", "owners", "repositories")
-    judged = owners.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("span.start").alias("start"), F.col("span.kind").alias("kind"), F.col("span.end").alias("end"),
-        "owners", "repositories"))).alias("judged"))
-    base = F.filter("spans", lambda s: s["kind"] < token)
-    rows = found.join(judged, "row", "left").withColumn("base", base)
-    outside = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    listed = F.filter(F.coalesce("judged", F.array()), lambda s: (s["kind"] < token)
-                      | ((s["owners"] < EXAMPLE_OWNERS) & outside(s)))
-    rows = rows.withColumn("listed", listed)
-    of_kind = [_count(F.col("base.kind"), i).alias(f"n_{k.name}") for i, k in enumerate(BASE_KINDS)]
+    spans = placed(found.select("row", F.inline("matches")).join(ownership(found), "value"))
+    listed = spans.where((F.col("kind") < token) | ((F.col("owners") < EXAMPLE_OWNERS) & ~F.col("covered")))
+    of_row = listed.groupBy("row").agg(F.sort_array(F.collect_list(
+        F.struct("start", "kind", "end", "owners", "repositories"))).alias("listed"))
+    rows = found.select("row", "doc_id").join(of_row, "row", "left").withColumn("listed", F.coalesce("listed", F.array()))
+    base = F.filter("listed", lambda s: s["kind"] < token)
+    of_kind = [_count(F.col("listed.kind"), i).alias(f"n_{k.name}") for i, k in enumerate(BASE_KINDS)]
     return rows.select(
-        "doc_id", *of_kind, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("listed")).alias("spans"),
+        "doc_id", *of_kind, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("listed")).alias("spans"),
         F.array_join(F.col("listed.repositories").cast("array<string>"), ",").alias("repositories"),
-        F.size(F.filter("listed", lambda s: s["owners"] == 1)).cast("long").alias("n_owned"),
+        _count(F.col("listed.owners"), 1).alias("n_owned"),
         F.size(F.filter("listed", lambda s: s["owners"] >= EXAMPLE_OWNERS)).cast("long").alias("n_examples"))
 
 

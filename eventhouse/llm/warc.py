@@ -6,7 +6,8 @@ the end of each index file, with the first key of each block; the driver keeps o
 each file. A lookup bisects the files, then the directory, then reads one block and one record by range.
 
 A task names its files anew on each attempt, and only files of committed tasks are referred to, so lost
-executors leave nothing but unused files. Folders can lie in any file system that pyarrow opens by URI.
+executors leave nothing but unused files. Folders can lie in any file system that pyarrow opens by URI,
+with the credentials that pyarrow finds; ``s3a://`` folders are opened as ``s3://``.
 
 Defined results: a null html is an empty payload, a null url is the empty URL. Of equal payloads, all
 records with the smallest page_id are responses and the others revisit it (null ids come last);
@@ -41,6 +42,9 @@ MIN_REVISIT_BYTES = 0
 CAPTURED = "2025-01-01T00:00:00Z"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+#: Hadoop's names of object stores, and pyarrow's.
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _BASE32, _CONV32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
@@ -107,7 +111,13 @@ def _open(uri: str, mode: str):
 
 
 def _uri(folder: str) -> str:
-    return f"file://{folder}" if folder.startswith("/") else folder
+    """``folder`` as pyarrow names it; raises at once for a kind of file system that it can't open."""
+    if folder.startswith("/"):
+        return f"file://{folder}"
+    scheme, colon, rest = folder.partition(":")
+    uri = f"{_SCHEMES.get(scheme, scheme)}{colon}{rest}"
+    pafs.FileSystem.from_uri(uri)
+    return uri
 
 
 def _sort_key(url: str | None, page_id, digest: str) -> str:

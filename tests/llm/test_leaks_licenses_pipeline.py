@@ -124,6 +124,20 @@ def test_neighbouring_licenses_are_told_apart():
         assert set(license_scan.find_notices(text)) == {license}, text
 
 
+def test_full_texts_and_spdx_lines():
+    for text, licenses in (
+            ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.",
+             {"LGPL-3.0"}),
+            ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions", {"MPL-2.0"}),
+            ("MOZILLA PUBLIC LICENSE\n Version 1.1\n\n ------\n\n1. Definitions.", {"MPL-1.1"}),
+            ("Creative Commons Legal Code\n\nCC0 1.0 Universal", {"CC0-1.0"}),
+            ("GNU Free Documentation License\n Version 1.3, 3 November 2008\n", {"GFDL-1.3"}),
+            ("Licensed under MIT.", {"MIT"}), ("// SPDX-License-Identifier: MIT\nint x;", {"MIT"}),
+            ("SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR Apache-2.0)", {"GPL-2.0", "Apache-2.0"}),
+            ("SPDX-License-Identifier:\nnothing named", set())):
+        assert set(license_scan.find_notices(text)) == licenses, text
+
+
 def test_alignment_recurses_into_gaps():
     template, text = "a b a c d e d".split(), "x a b a y c d e d".split()
     assert [(template[i], text[j]) for i, j in license_scan.align(template, text)] == [(w, w) for w in template]

@@ -3,6 +3,10 @@ import gzip
 import hashlib
 import random
 from pathlib import Path
+from types import SimpleNamespace
+
+import pyarrow as pa
+import pytest
 
 from eventhouse.llm import warc
 from eventhouse.session import new_folder
@@ -46,3 +50,16 @@ def test_no_pages(spark):
 def test_url_keys_put_a_domain_together():
     assert warc.url_key("HTTP://www.News.example:8080/a b?c=d") == "example,news)/a%20b?c=d"
     assert warc.url_key("https://news.example") == "example,news)/"
+
+
+def test_object_stores_by_their_hadoop_names(monkeypatch):
+    opened = []
+    monkeypatch.setattr(warc, "pafs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=opened.append)))
+    assert warc._uri("s3a://bucket/archives") == "s3://bucket/archives"
+    assert opened == ["s3://bucket/archives"]
+
+
+def test_unknown_file_systems_fail_before_any_task(spark):
+    pages = spark.createDataFrame([(1, "", "")], "page_id long, url string, html string")
+    with pytest.raises(pa.ArrowInvalid):
+        warc.write_archives(pages, "nowhere://archives")
