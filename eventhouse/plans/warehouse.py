@@ -63,12 +63,23 @@ TABLE_SCHEMAS["outlet_days"] = T.StructType([
     T.StructField("outlet", T.StringType()), T.StructField("mention_rows", T.LongType()),
     T.StructField("events", T.BinaryType()), BD])
 
-PARTITIONED = ("staging", "staged_members", "staged_fact", "late_staging", "daily_fact", "late_fact", "outlet_days")
+TABLE_SCHEMAS["loaded_files"] = T.StructType([T.StructField("file", T.StringType()), BD])
+TABLE_SCHEMAS["summarised"] = T.StructType([BD, T.StructField("version", T.StringType())])
+TABLE_SCHEMAS["report_summary"] = T.StructType([
+    T.StructField("date", T.DateType()),
+    *schemas.strings(["continent", "region", "cntrycd", "cntry", "envtclsdesc", "evnttypdesc"]).fields,
+    T.StructField("score_sum", T.DecimalType(13, 1)), T.StructField("event_count", T.LongType())])
+TABLE_SCHEMAS["summary_parts"] = _with_batch_date(TABLE_SCHEMAS["report_summary"])
+
+#: The partitioned tables, each by the column in the names of its folders.
+PARTITIONED = dict.fromkeys(("staging", "staged_members", "staged_fact", "late_staging", "daily_fact", "late_fact",
+                             "outlet_days", "summary_parts"), schemas.BATCH_DATE) | {"report_summary": "date"}
 
 # The stored tables by the namespace under which SQL text names them; views give the tables made of parts.
 NAMESPACES = {
     "staging": ["staging", "staged_members", "staged_fact", "late_staging"],
-    "production": [*(f"{d.role}_dim" for d in model.FACT_KEY_ORDER), "calendar", "daily_fact", "late_fact", "journal"],
+    "production": [*(f"{d.role}_dim" for d in model.FACT_KEY_ORDER), "calendar", "daily_fact", "late_fact", "journal",
+                   "report_summary"],
 }
 VIEWS = {f"staging.staged_{d.role}": f"SELECT DISTINCT {', '.join(d.fields)} FROM staging.staged_members"
          for d in model.FACT_KEY_ORDER} | {
@@ -108,7 +119,7 @@ class Warehouse:
         schema = TABLE_SCHEMAS[name]
         if not self.exists(name):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def read_dates(self, name: str, batch_dates) -> DataFrame:
         """Only the given batch dates' partitions (pruned at the file listing)."""
@@ -118,27 +129,28 @@ class Warehouse:
         """Replace the whole table."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if name in PARTITIONED:
-            df = df.hint("rebalance", schemas.BATCH_DATE)
+            df = df.hint("rebalance", PARTITIONED[name])
             writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-                .partitionBy(schemas.BATCH_DATE)
+                .partitionBy(PARTITIONED[name])
         writer.parquet(self.path(name))
 
     def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace only the batch-date partitions present in ``df``.
+        """Replace only the partitions present in ``df``.
 
         Rows are rebalanced on the partition column first, so each date is written by a
         few right-sized tasks instead of every task writing a sliver of every date. Fact files are
         sorted by event date, so that reports on a month skip most of their row groups.
         """
-        order = [c for c in (schemas.BATCH_DATE, "date_key") if c in df.columns]
-        (df.hint("rebalance", schemas.BATCH_DATE).sortWithinPartitions(*order).write.mode("overwrite")
+        day = PARTITIONED[name]
+        order = [c for c in (day, "date_key") if c in df.columns]
+        (df.hint("rebalance", day).sortWithinPartitions(*order).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(schemas.BATCH_DATE).parquet(self.path(name)))
+         .partitionBy(day).parquet(self.path(name)))
 
     def date_files(self, name: str, batch_dates) -> dict:
-        """The files of each batch date, listed together."""
+        """The files of each date's partition, listed together."""
         found = {str(day): set() for day in batch_dates}
-        folders = ",".join(f"{schemas.BATCH_DATE}={day}" for day in found)
+        folders = ",".join(f"{PARTITIONED[name]}={day}" for day in found)
         for file in matching_files(self.spark, f"{self.path(name)}/{{{folders}}}/*"):
             found[file.rsplit("/", 2)[-2].split("=")[1]].add(file)
         return found
@@ -153,9 +165,9 @@ class Warehouse:
         for day, files in before.items():
             if files & after[day]:
                 # The date got no rows and kept its files; a static overwrite leaves its folder without any.
-                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(schemas.BATCH_DATE)
+                empty = self.spark.createDataFrame([], TABLE_SCHEMAS[name]).drop(PARTITIONED[name])
                 empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                    f"{self.path(name)}/{schemas.BATCH_DATE}={day}")
+                    f"{self.path(name)}/{PARTITIONED[name]}={day}")
 
     def name_tables(self) -> None:
         """Let SQL text reach the tables as ``staging.X`` and ``production.X``, also those still empty.
@@ -167,7 +179,7 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/_{namespace}'")
             for name in names:
                 columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[name].fields)
-                parts = f"PARTITIONED BY ({schemas.BATCH_DATE})" if name in PARTITIONED else ""
+                parts = f"PARTITIONED BY ({PARTITIONED[name]})" if name in PARTITIONED else ""
                 self.spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
                 self.spark.sql(f"CREATE TABLE {namespace}.{name} ({columns}) USING parquet {parts} "
                                f"LOCATION '{self.path(name)}'")

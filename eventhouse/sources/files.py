@@ -69,19 +69,25 @@ def day_glob(folder: str, day: dt.date, suffix: str) -> str:
     return f"{folder.rstrip('/')}/{day.strftime('%Y%m%d')}??????{suffix}"
 
 
-def named_days(paths: list[str], suffix: str, rest: str = "[0-9]{6}") -> set[dt.date]:
-    """The batch dates of files named by a date, then ``rest`` (a pattern), then the suffix."""
-    found = set()
+def files_by_day(paths: list[str], suffix: str, rest: str = "[0-9]{6}") -> dict[dt.date, set[str]]:
+    """The names of files named by a date, then ``rest`` (a pattern), then the suffix, by that date."""
+    found: dict[dt.date, set[str]] = {}
     for path in paths:
-        match = re.fullmatch(f"([0-9]{{8}}){rest}{re.escape(suffix)}", path.rsplit("/", 1)[-1])
+        name = path.rsplit("/", 1)[-1]
+        match = re.fullmatch(f"([0-9]{{8}}){rest}{re.escape(suffix)}", name)
         if match:
             try:
-                found.add(dt.datetime.strptime(match[1], "%Y%m%d").date())
+                found.setdefault(dt.datetime.strptime(match[1], "%Y%m%d").date(), set()).add(name)
             except ValueError:
                 pass  # no calendar date, so none of the days to load
     return found
 
 
+def named_days(paths: list[str], suffix: str, rest: str = "[0-9]{6}") -> set[dt.date]:
+    """The batch dates that :func:`files_by_day` finds."""
+    return set(files_by_day(paths, suffix, rest))
+
+
 class MissingDayError(FileNotFoundError):
     """A requested batch date has no matching file."""
 
