@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventhouse import model, schemas
 from eventhouse.operators import cleansing, dimensions as D, joins, quality
 from eventhouse.operators.facts import typed_fact_projection
+from eventhouse.session import configure
 
 
 def test_actor_fallbacks_are_independent(spark):
@@ -146,3 +149,18 @@ def test_typed_fact_is_strict_by_default(spark):
         typed_fact_projection(df).collect()
     lenient = typed_fact_projection(df, strict=False).first()
     assert lenient.num_mentions is None and lenient.goldstein_scale == __import__("decimal").Decimal("3.5")
+
+
+def test_events_small_only_on_disk_are_not_broadcast(spark, tmp_path):
+    configure(spark)
+    path = str(tmp_path / "events")
+    rows = spark.range(200000).select(F.col("id").cast("string").alias("globaleventid"), F.lit("d1").alias("batch_date"))
+    rows.coalesce(1).write.parquet(path)
+    size = sum(f.stat().st_size for f in Path(path).glob("*.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(5 * size))  # the rows take more than that in memory
+    try:
+        events = spark.read.parquet(path)
+        plan = joins.join_event_mentions(events, events.withColumn("url", F.lit("u")))._jdf.queryExecution().executedPlan()
+        assert "BroadcastHashJoin" not in plan.toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
