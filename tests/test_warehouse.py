@@ -5,12 +5,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from eventhouse import schemas
+from eventhouse import model, schemas
 from eventhouse.operators import quality
 from eventhouse.operators.quality import DataQualityError
 from eventhouse.plans import reports
 from eventhouse.plans import warehouse as W
-from eventhouse.plans.staging import RawInputs
+from eventhouse.plans.staging import RawInputs, staging_rows_by_day
 from eventhouse.session import new_folder
 from eventhouse.sources.files import MissingDayError
 from eventhouse.sources.lookups import LOOKUP_FILES
@@ -103,6 +103,25 @@ def test_golden_staging_fact_and_reports(spark, golden):
     assert r2 == [("France", "Cooperation", "Statement", 2), ("Germany", "Conflict", "Fight", 1)]
 
 
+def test_members_of_a_day_are_no_combinations(spark):
+    # Every combination of three events, two actors, two places and two religions was staged.
+    sizes = {"event_class": 3, "actor_class": 2, "location": 2, "category": 2}
+    rows = spark.range(1).select(F.lit(dt.date(2019, 1, 1)).alias("batch_date"))
+    for role, n in sizes.items():
+        members = [tuple(f"{f}{i}" for f in model.DIMENSIONS[role].fields) for i in range(n)]
+        rows = rows.crossJoin(spark.createDataFrame(members, schemas.strings(model.DIMENSIONS[role].fields)))
+    found = W.members_by_day(rows).collect()
+    assert len(found) == 3
+    for role, n in sizes.items():
+        fields = model.DIMENSIONS[role].fields
+        assert {tuple(r[f] for f in fields) for r in found} == {tuple(f"{f}{i}" for f in fields) for i in range(n)}
+
+
+def test_staging_rows_move_before_they_get_lookup_columns(spark):
+    plan = staging_rows_by_day(inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("RebalancePartitions")[0].count("Join Inner") == len(model.LOOKUP_ORDER)
+
+
 def test_rerun_changes_no_table(spark, golden):
     before = snapshot(golden)
     load(spark, golden, inputs(spark))
