@@ -164,3 +164,14 @@ def test_events_small_only_on_disk_are_not_broadcast(spark, tmp_path):
         assert "BroadcastHashJoin" not in plan.toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_an_event_of_a_hundred_megabytes_is_split_over_tasks(spark):
+    configure(spark)
+    events = spark.range(1000).select(F.col("id").cast("string").alias("globaleventid"), F.lit("d1").alias("batch_date"))
+    text = F.concat(*(F.sha2(F.concat(F.lit(str(i)), F.col("id").cast("string")), 512) for i in range(8)))
+    most = F.when(F.col("id") > 1000, "7").otherwise(F.col("id").cast("string")).alias("globaleventid")
+    mentions = spark.range(0, 160000, 1, 8).select(most, F.lit("d1").alias("batch_date"), text.alias("url"))
+    pairs = joins.join_event_mentions(events.hint("merge"), mentions).agg(F.count("*"), F.max("url"))
+    assert pairs.collect()[0][0] == 159999  # all but the mention of event 1000
+    assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
