@@ -3,7 +3,7 @@
 ``tables_dir`` holds the input tables as Parquet (``event_exports``, ``event_mentions``,
 the four code lookups and ``location_dim``). Jobs that load the warehouse write it under
 the session's checkpoint folder; report jobs read the warehouse that the full-range load
-leaves, building it once per application and input folder.
+leaves, building it once per application and input folder. Jobs on staging alone build only that.
 
 Parameters default to the shipped data's spans: batch dates 2025-01-01 up to 2025-03-01,
 a calendar from 2025-01-01 to 2025-06-03, the daily job's sample day 2025-01-20, the
@@ -38,22 +38,32 @@ NEW_PLACES_FROM = dt.date(2025, 2, 1)
 REACH_PERIODS = [(dt.date(2025, 1, 1), dt.date(2025, 1, 31)), (dt.date(2025, 1, 18), dt.date(2025, 2, 14)),
                  (dt.date(2025, 1, 1), dt.date(2025, 2, 28))]
 
-_loaded: dict = {}
+_staged: dict = {}
+_loaded: set = set()
 
 
 def inputs_of(spark: SparkSession, tables_dir: str) -> RawInputs:
     return RawInputs.from_tables(raw.RawTables(spark, tables_dir))
 
 
+def staged_warehouse(spark: SparkSession, tables_dir: str) -> W.Warehouse:
+    """The warehouse with staging of the full range at least, built once per application."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _staged:
+        configure(spark)
+        wh = W.Warehouse(spark, new_folder(spark, "warehouse"))
+        _staged[key] = (wh.root, *W.write_staging(inputs_of(spark, tables_dir), wh, W.DEFAULT_START, W.DEFAULT_END))
+    return W.Warehouse(spark, _staged[key][0])
+
+
 def loaded_warehouse(spark: SparkSession, tables_dir: str) -> W.Warehouse:
     """The warehouse after the full-range load of ``tables_dir``, built once per application."""
     key = (spark.sparkContext.applicationId, tables_dir)
+    wh = staged_warehouse(spark, tables_dir)
     if key not in _loaded:
-        configure(spark)
-        wh = W.Warehouse(spark, new_folder(spark, "warehouse"))
-        W.load_warehouse_date_range(inputs_of(spark, tables_dir), wh)
-        _loaded[key] = wh.root
-    return W.Warehouse(spark, _loaded[key])
+        W.load_stars(inputs_of(spark, tables_dir), wh, *_staged[key][1:])
+        _loaded.add(key)
+    return wh
 
 
 def _star(spark, tables_dir):
@@ -76,12 +86,12 @@ def build_staging(spark: SparkSession, tables_dir: str, year: int = SAMPLE_DAY.y
 
 def backfill_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging for every batch date of the range, in one plan and one partitioned write."""
-    return loaded_warehouse(spark, tables_dir).read("staging")
+    return staged_warehouse(spark, tables_dir).read("staging")
 
 
 def typed_fact_projection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed staging fact of all staging rows."""
-    return typed_fact_projection(loaded_warehouse(spark, tables_dir).read("staging"))
+    return typed_fact_projection(staged_warehouse(spark, tables_dir).read("staging"))
 
 
 def build_staging_star(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,12 +219,12 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- dimensions -------------------------------------------------------------------------
 
 def _staged_locations(spark, tables_dir):
-    staging = loaded_warehouse(spark, tables_dir).read("staging")
+    staging = staged_warehouse(spark, tables_dir).read("staging")
     return dimensions.distinct_dimension_members(staging, model.LOCATION)
 
 
 def distinct_dimension_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staging = loaded_warehouse(spark, tables_dir).read("staging")
+    staging = staged_warehouse(spark, tables_dir).read("staging")
     return dimensions.distinct_dimension_members(staging, model.EVENT_CLASS)
 
 
@@ -370,7 +380,7 @@ def top_covered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_sources_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return diagnostics.approx_distinct_sources_by_country(loaded_warehouse(spark, tables_dir).read("staging"))
+    return diagnostics.approx_distinct_sources_by_country(staged_warehouse(spark, tables_dir).read("staging"))
 
 
 # ---- trends -----------------------------------------------------------------------------
@@ -409,7 +419,7 @@ def outlet_reach_by_period(spark: SparkSession, tables_dir: str, periods: list =
 
 
 def coverage_by_outlet_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.coverage_by_outlet_origin(loaded_warehouse(spark, tables_dir).read("staging"),
+    return trends.coverage_by_outlet_origin(staged_warehouse(spark, tables_dir).read("staging"),
                                             raw.read_table(spark, tables_dir, "news_outlets"))
 
 
@@ -459,7 +469,7 @@ def sink_tsv_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_parquet_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging as Parquet partitioned by year and month, replaced and read back."""
-    staging = loaded_warehouse(spark, tables_dir).read("staging")
+    staging = staged_warehouse(spark, tables_dir).read("staging")
     folder = new_folder(spark, "staging-by-month")
     table_sinks.write_partitioned_parquet(staging, folder, ["year", "month"])
     back = table_sinks.read_partitioned_parquet(spark, folder, W.TABLE_SCHEMAS["staging"])

@@ -46,10 +46,10 @@ def write_partitioned_parquet(df: DataFrame, path: str, columns: list[str],
                               compression: str = "zstd") -> None:
     """Replace the folder with compressed Parquet, one directory per value of ``columns``.
 
-    A rebalance on the partition columns lets adaptive execution split a large month over
-    several tasks and merge small ones, instead of one task per month.
+    Every task writes the rows that it holds, one file per value, so no row moves. This suits columns with few
+    values, such as months; rows of many values should come dealt out by them.
     """
-    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("compression", compression).partitionBy(*columns).parquet(path))
 
 

@@ -57,6 +57,14 @@ def test_partitioned_parquet_keeps_leading_zeros(spark):
     assert sorted(os.listdir(os.path.join(_local(folder), "year=2025"))) == ["month=01"]
 
 
+def test_partitioned_parquet_moves_no_row(spark):
+    folder = new_folder(spark, "pq")
+    month = F.when(F.col("id") % 2 == 0, "01").otherwise("02").alias("month")
+    T.write_partitioned_parquet(spark.range(0, 300, 1, 3).select("id", month), folder, ["month"])
+    files_of = [[f for f in os.listdir(f"{_local(folder)}/month={m}") if f.startswith("part-")] for m in ("01", "02")]
+    assert [len(names) for names in files_of] == [3, 3]  # each of the three tasks wrote its own rows
+
+
 def test_table_append_fills_unnamed_columns_with_null(spark):
     folder = new_folder(spark, "target")
     spark.createDataFrame([(0, "A")], "k long, code string").write.parquet(folder)
