@@ -1,7 +1,7 @@
 """Staging built continuously from export and mention files as they arrive, in any order.
 
 One stream reads both folders. The rows of each micro-batch are stored by day; then its events meet all mentions
-stored for their day, and its mentions the events that were stored before. So each pair is found once, in the
+stored for their day, and its mentions the events that were stored before, in one join. So each pair is found once, in the
 micro-batch that brings its second half. The stream itself keeps no state, however late a file comes. All
 writes replace partitions that carry the micro-batch's number, so a batch repeated after a stop changes nothing.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from eventhouse import schemas
 from eventhouse.operators import cleansing, joins
+from eventhouse.plans.staging import dealt_by_day
 from eventhouse.sources import raw
 
 RAW_EXPORT_SCHEMA = schemas.strings(schemas.EVENT_FIELDS + [schemas.SOURCE_FILE])
@@ -41,11 +42,18 @@ def arriving_rows(exports: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def _replace_arrival(rows: DataFrame, folder: str, batch_id: int) -> None:
-    (rows.withColumn(ARRIVAL, F.lit(batch_id).cast("long")).hint("rebalance", schemas.BATCH_DATE)
+    """Write rows that lie by day already; arriving files do, as each is of one time."""
+    (rows.withColumn(ARRIVAL, F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(schemas.BATCH_DATE, ARRIVAL).parquet(folder))
 
 
+def completed_pairs(events: DataFrame, mentions: DataFrame, batch_id: int) -> DataFrame:
+    """Same-day pairs of stored rows whose second half came with this micro-batch, in one join."""
+    pairs = joins.join_event_mentions(events.withColumnRenamed(ARRIVAL, "_event_arrival"), mentions)
+    return pairs.where(F.greatest("_event_arrival", ARRIVAL) == batch_id)
+
+
 def stage_arrivals(lookups: dict, table: str, store: str):
     """Stores a micro-batch and appends the staging rows that it completes."""
     columns = {"event": EVENT_COLUMNS, "mention": MENTION_COLUMNS}
@@ -62,10 +70,8 @@ def stage_arrivals(lookups: dict, table: str, store: str):
         touched = [r[0] for r in stored["event"].where(here).select(schemas.BATCH_DATE).union(
             stored["mention"].where(here).select(schemas.BATCH_DATE)).distinct().collect()]  # a row for each day
         events, mentions = (stored[k].where(F.col(schemas.BATCH_DATE).isin(touched)) for k in ("event", "mention"))
-        pairs = [joins.join_event_mentions(events.where(e).drop(ARRIVAL), mentions.where(m).drop(ARRIVAL))
-                 for e, m in ((here, F.col(ARRIVAL) <= batch_id), (F.col(ARRIVAL) < batch_id, here))]
-        filled = cleansing.fill_unknown(cleansing.carried_rows(pairs[0].unionByName(pairs[1])))
-        _replace_arrival(joins.enrich_with_lookups(filled, lookups), table, batch_id)
+        filled = cleansing.fill_unknown(cleansing.carried_rows(completed_pairs(events, mentions, batch_id)))
+        _replace_arrival(joins.enrich_with_lookups(dealt_by_day(filled), lookups), table, batch_id)
 
     return write
 

@@ -9,7 +9,7 @@ from eventhouse.session import new_folder
 from eventhouse.sinks import tables as T
 from eventhouse.sinks.tsv import read_tsv, write_tsv
 from eventhouse.sources import files, lookups, tsv
-from eventhouse.streaming import ingest, reports as stream_reports
+from eventhouse.streaming import ingest, reports as stream_reports, staging as stream_staging
 
 # Made-up values that stress the text format: spaces, quotes, tabs, empty strings, nulls.
 ODD = [(" lead", "trail ", 'say "hi"', "a\tb", "", None), ("\\N?", "x", None, "", " ", '"'),
@@ -104,6 +104,18 @@ def _staging_rows(spark, tag, n):
                                   for i in range(n)], schemas.STAGING_SCHEMA)
 
 
+def test_streamed_pairs_are_completed_by_their_second_half(spark):
+    columns = "globaleventid string, batch_date string, arrival long"
+    events = spark.createDataFrame([("a", "d1", 0), ("b", "d1", 1), ("a", "d2", 1)], columns)
+    mentions = spark.createDataFrame([("a", "d1", 0), ("a", "d1", 1), ("b", "d1", 0), ("b", "d1", 2)], columns)
+
+    def pairs(batch_id):
+        found = stream_staging.completed_pairs(events, mentions, batch_id)
+        return sorted((r.globaleventid, r.arrival) for r in found.collect())
+
+    assert [pairs(i) for i in range(3)] == [[("a", 0)], [("a", 1), ("b", 0)], [("b", 2)]]
+
+
 def test_ingest_loads_each_file_once_across_restarts(spark):
     landing, table, ckpt = new_folder(spark, "landing"), new_folder(spark, "table"), new_folder(spark, "ckpt")
     write_tsv(_staging_rows(spark, "a", 3).coalesce(1), f"{landing}-tmp1", "overwrite")
