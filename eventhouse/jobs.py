@@ -432,10 +432,12 @@ def relations_between_countries(spark: SparkSession, tables_dir: str) -> DataFra
 # ---- diagnostics ------------------------------------------------------------------------
 
 def unmatched_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
     return diagnostics.unmatched_mentions(inputs_of(spark, tables_dir))
 
 
 def duplicate_mention_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
     return diagnostics.duplicate_mention_rows(inputs_of(spark, tables_dir))
 
 
