@@ -281,3 +281,8 @@ def test_stopped_seeding_starts_again(spark):
     load(spark, wh, raw_inputs)
     keys = {r.cntrycd: r.evntloc_key for r in wh.read("location_dim").collect()}
     assert keys["BRA"] == 40 and min(k for c, k in keys.items() if c != "BRA") == 41
+
+
+def test_staging_is_not_sorted_for_its_write(spark):
+    plan = staging_rows_by_day(inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan and "Sort" not in plan
