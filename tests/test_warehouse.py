@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -286,3 +287,9 @@ def test_stopped_seeding_starts_again(spark):
 def test_staging_is_not_sorted_for_its_write(spark):
     plan = staging_rows_by_day(inputs(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "RebalancePartitions" in plan and "Sort" not in plan
+
+
+def test_tables_are_packed_with_zstd(golden):
+    file = golden.read("staging").inputFiles()[0]
+    footer = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert footer.row_group(0).column(0).compression == "ZSTD"
