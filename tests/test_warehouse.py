@@ -293,3 +293,9 @@ def test_tables_are_packed_with_zstd(golden):
     file = golden.read("staging").inputFiles()[0]
     footer = pq.ParquetFile(file.removeprefix("file://")).metadata
     assert footer.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_joins_give_a_task_no_more_than_a_scan_does(spark):
+    share = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == share
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == share
