@@ -1,6 +1,7 @@
 """Reports over time with rows worked out by hand, and loads that stop and go on. All rows are made up for the tests."""
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import pytest
@@ -138,6 +139,21 @@ def test_stopped_schedule_goes_on_with_the_same_keys(spark, monkeypatch):
     assert {r.batch_date for r in wh.read("fact").collect()} == {D(2019, 1, 1)}
 
 
+def test_schedule_writes_the_facts_of_several_days_side_by_side(spark, monkeypatch):
+    two = inputs(spark, [*EVENTS, SECOND_DAY], [*MENTIONS, ("9", "a", "u", DAY2)])
+    together, replace_dates = threading.Barrier(2, timeout=60), W.Warehouse.replace_dates
+
+    def wait_for_the_other_day(wh, name, *args, **kw):
+        if name == "daily_fact":
+            together.wait()
+        replace_dates(wh, name, *args, **kw)
+
+    monkeypatch.setattr(W.Warehouse, "replace_dates", wait_for_the_other_day)
+    wh = W.Warehouse(spark, new_folder(spark, "together"))
+    W.replay_daily_loads(two, wh, D(2019, 1, 1), D(2019, 1, 3), D(2019, 1, 1), D(2019, 6, 3))
+    assert {r.batch_date for r in wh.read("fact").collect()} == {D(2019, 1, 1), D(2019, 1, 2)}
+
+
 def test_reloads_keep_late_rows_and_all_staged_members(spark):
     wh = W.Warehouse(spark, new_folder(spark, "kept"))
     both = inputs(spark, [*EVENTS, SECOND_DAY], [*MENTIONS, ("9", "a", "u", DAY2)])
