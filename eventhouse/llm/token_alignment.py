@@ -3,8 +3,8 @@
 Both tokenizers cut the same bytes. Where a token of each ends at the same byte, the two are linked, and the
 tokens up to there form a group. Of two linked tokens one is the end of the other, so all pairs that can ever be
 linked follow from the vocabularies alone (fewer than their bytes together). A minimal perfect hash
-numbers them, each task counts links in one dense vector, and the vectors are added up in a tree. A second pass
-aligns the documents again and looks up how common their links are in the whole corpus.
+numbers them, each task counts links in one dense vector, and the counts of all tasks are summed by pair. A second
+pass aligns the documents again and looks up how common their links are in the whole corpus.
 
 Defined results: a null or empty text has no tokens, and neither has one that a tokenizer doesn't give back byte
 for byte; repeated rows each get their own, equal row; other columns are ignored.
@@ -184,7 +184,11 @@ def encoded_both_ways(docs: DataFrame, files: tuple[str, bytes]) -> DataFrame:
 
 
 def count_links(tokens: DataFrame, vocabularies: Vocabularies) -> np.ndarray:
-    """How many links of the corpus join each linkable pair: dense vectors of all tasks, added up in a tree."""
+    """How many links of the corpus join each linkable pair.
+
+    Each task counts in a dense vector, and the pairs that it has seen are then summed. What reaches the driver has
+    at most one row a linkable pair.
+    """
     shared = tokens.sparkSession.sparkContext.broadcast(vocabularies)
     n = len(vocabularies.pairs.keys)
 
@@ -193,10 +197,14 @@ def count_links(tokens: DataFrame, vocabularies: Vocabularies) -> np.ndarray:
         for batch in batches:
             for _, docs in _aligned(batch, shared.value):
                 total += np.bincount(docs.pairs, minlength=n)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
-
-    vectors = tokens.select("a", "b").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
-    return vectors.treeAggregate(np.zeros(n, dtype=np.int64), np.add, np.add)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "links"])
+
+    sums = (tokens.select("a", "b").mapInArrow(count, "pair long, links long")
+            .groupBy("pair").agg(F.sum("links").alias("links")).toArrow())
+    counts = np.zeros(n, dtype=np.int64)
+    counts[sums["pair"].to_numpy()] = sums["links"].to_numpy()
+    return counts
 
 
 def _counted(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str) -> tuple[DataFrame, Vocabularies]:

@@ -131,6 +131,18 @@ def test_alignment_equals_a_plain_one(spark, docs, tokenizers, monkeypatch):
     assert token_alignment.align_documents(docs.limit(0), *files).count() == 0
 
 
+def test_links_are_counted_by_one_python_process_a_task(docs, tokenizers, monkeypatch):
+    """Going through an RDD would add a second one beside it, which an executor's memory has to hold as well."""
+    def refuse(_):
+        raise AssertionError("links are counted through an RDD")
+
+    monkeypatch.setattr(type(docs), "rdd", property(refuse))
+    files = [os.path.join(tokenizers, f) for f in (token_alignment.BYTE_TOKENIZER_FILE, token_alignment.PIECE_TOKENIZER_FILE)]
+    _, counts = plain_alignment(TEXTS, tokenizers)
+    _, vocabularies = token_alignment._counted(docs, *files)
+    assert vocabularies.counts.sum() == sum(counts.values())
+
+
 def test_key_index_is_minimal_and_refuses_unknown_keys():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**62, 5000))
     index = KeyIndex(keys)
