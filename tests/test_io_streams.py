@@ -172,3 +172,13 @@ def test_replayed_and_late_batches_leave_exact_outlet_counts(spark):
         write(rows, batch_id)
     got = set(map(tuple, stream_reports.mention_counts_by_source(spark, out).collect()))
     assert got == {(day, "a.example", 1, 1), (later, "a.example", 3, 2), (later, None, 2, 1)}
+
+
+def test_a_task_reads_few_packed_rows(spark, tmp_path):
+    """Packed files grow many times in memory, so one task doesn't get several files of 6 MB each."""
+    spark.range(0, 2_400_000, 1, 3).select(F.rand(1).alias("value")).write.parquet(f"{tmp_path}/packed")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # not dealt out to idle cores, as with many more files
+    try:
+        assert spark.read.parquet(f"{tmp_path}/packed").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
