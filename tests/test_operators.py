@@ -7,6 +7,7 @@ from eventhouse import model, schemas
 from eventhouse.operators import cleansing, dimensions as D, joins, quality
 from eventhouse.operators.facts import typed_fact_projection
 from eventhouse.session import configure
+from eventhouse.sources import raw
 
 
 def test_actor_fallbacks_are_independent(spark):
@@ -175,3 +176,13 @@ def test_an_event_of_a_hundred_megabytes_is_split_over_tasks(spark):
     pairs = joins.join_event_mentions(events.hint("merge"), mentions).agg(F.count("*"), F.max("url"))
     assert pairs.collect()[0][0] == 159999  # all but the mention of event 1000
     assert "skew=true" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batch_dates_of_raw_rows_come_without_parsing_by_a_pattern(spark):
+    names = ["20241231234500", "20250101000000", "20250228234500", "20250230000000", "20250301000000"]
+    rows = spark.createDataFrame([(n + ".export.csv",) for n in names] + [("20250102000000.export.CSV",)], "source_file string")
+    dated = raw.readable_exports(rows, "2025-01-01", "2025-03-01")
+    assert sorted(str(r.batch_date) for r in dated.collect()) == ["2025-01-01", "2025-02-28"]
+    assert len(raw.readable_exports(rows).collect()) == 4
+    plan = dated._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "gettimestamp" not in plan and "yyyymmdd" not in plan
